@@ -31,42 +31,44 @@ def iso_parts(text: Column) -> Column:
 
     Fields: `local` (TIMESTAMP_NTZ wall-clock time), `micros` (fraction as
     microseconds), `offset` (normalised `+HH:MM[:SS]` text, NULL when naive),
-    `offset_seconds`, `has_time`.
+    `offset_seconds`.  One regex rewrites the text to a fixed `|`-separated
+    layout; the parts are then read by position.
     """
     t = F.replace(text, F.lit("Z"), F.lit("+00:00"))
     # Extended and basic forms must not be mixed in the date.
     shaped = t.rlike(_ISO) & (t.rlike(r"^\d{4}-\d{2}-\d{2}") | t.rlike(r"^\d{8}(?:$|[T ])"))
-    year, month, day = (_g(t, _ISO, i) for i in (1, 2, 3))
-    hour, minute, second = (_g(t, _ISO, i) for i in (4, 5, 6))
-    frac = _g(t, _ISO, 7)
-    off = _g(t, _ISO, 8)
-    hh = F.when(hour == "", "00").otherwise(hour)
-    mi = F.when(minute == "", "00").otherwise(minute)
-    ss = F.when(second == "", "00").otherwise(second)
-    local = F.try_to_timestamp(
-        F.concat_ws(" ", F.concat_ws("-", year, month, day), F.concat_ws(":", hh, mi, ss)),
-        F.lit("yyyy-MM-dd HH:mm:ss"),
-    ).cast("timestamp_ntz")
+    parts = F.split(F.regexp_replace(t, _ISO, "$1|$2|$3|$4|$5|$6|$7|$8"), r"\|", -1)
+
+    def part(i: int) -> Column:
+        return F.element_at(parts, i)
+
+    def or_zero(c: Column) -> Column:
+        return F.when(c == "", "00").otherwise(c)
+
+    stamp = F.concat(part(1), F.lit("-"), part(2), F.lit("-"), part(3), F.lit(" "),
+                     or_zero(part(4)), F.lit(":"), or_zero(part(5)), F.lit(":"), or_zero(part(6)))
+    local = F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    frac = part(7)
     micros = F.when(frac == "", 0).otherwise(F.rpad(frac, 6, "0").cast("int"))
-    off_digits = F.regexp_replace(off, ":", "")
-    off_h = F.substring(off_digits, 2, 2)
-    off_m = F.when(F.length(off_digits) >= 5, F.substring(off_digits, 4, 2)).otherwise("00")
-    off_s = F.when(F.length(off_digits) >= 7, F.substring(off_digits, 6, 2))
-    sign = F.substring(off_digits, 1, 1)
-    off_valid = (off == "") | (
-        (off_h.cast("int") < 24) & (off_m.cast("int") < 60) & (F.coalesce(off_s, F.lit("0")).cast("int") < 60)
-    )
+    # Offset digits: sign, HH, optional MM, optional SS.
+    off = F.regexp_replace(part(8), ":", "")
+    off_h = F.substring(off, 2, 2).cast("int")
+    off_m = F.coalesce(F.substring(off, 4, 2).try_cast("int"), F.lit(0))
+    off_s = F.coalesce(F.substring(off, 6, 2).try_cast("int"), F.lit(0))
+    sign = F.when(F.substring(off, 1, 1) == "-", -1).otherwise(1)
+    naive = off == ""
     offset_text = F.when(
-        off != "",
+        ~naive,
         F.concat(
-            sign, off_h, F.lit(":"), off_m, F.when(off_s.isNotNull(), F.concat(F.lit(":"), off_s)).otherwise("")
+            F.substring(off, 1, 1),
+            F.lpad(off_h.cast("string"), 2, "0"),
+            F.lit(":"),
+            F.lpad(off_m.cast("string"), 2, "0"),
+            F.when(F.length(off) >= 7, F.concat(F.lit(":"), F.substring(off, 6, 2))).otherwise(F.lit("")),
         ),
     )
-    offset_seconds = F.when(
-        off != "",
-        F.when(sign == "-", -1).otherwise(1)
-        * (off_h.cast("int") * 3600 + off_m.cast("int") * 60 + F.coalesce(off_s, F.lit("0")).cast("int")),
-    ).otherwise(0)
+    offset_seconds = F.when(naive, 0).otherwise(sign * (off_h * 3600 + off_m * 60 + off_s))
+    off_valid = naive | ((off_h < 24) & (off_m < 60) & (off_s < 60))
     ok = shaped & local.isNotNull() & off_valid
     return F.when(
         ok,
@@ -75,7 +77,6 @@ def iso_parts(text: Column) -> Column:
             micros.alias("micros"),
             offset_text.alias("offset"),
             offset_seconds.alias("offset_seconds"),
-            (hour != "").alias("has_time"),
         ),
     )
 

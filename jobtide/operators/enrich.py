@@ -20,35 +20,28 @@ from jobtide.sources import lake
 def typed_canonical(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The 15 canonical fields of curated records, typed; a value of the wrong JSON type is NULL."""
     keep = keep if keep is not None else ["object_key", "landed_at", "position"]
-    rec = F.col("record")
-    staged = records.select(*keep, *[jv.field(rec, c).alias(f"_v_{c}") for c in config.CANONICAL_COLUMNS])
-    staged = jv.with_kinds(staged, [f"_v_{c}" for c in config.CANONICAL_COLUMNS])
+    staged = jv.with_fields(records.select(*keep, "record"), "record", config.CANONICAL_COLUMNS)
     cols = []
     for c in config.CANONICAL_COLUMNS:
-        v, k = F.col(f"_v_{c}"), F.col(f"_v_{c}_kind")
-        typed = jv.as_double(v, k) if c in config.CANONICAL_DOUBLE_COLUMNS else jv.as_string(v, k)
-        cols.append(typed.alias(c))
-    return staged.select(*keep, *cols)
+        typed = jv.as_double_sql if c in config.CANONICAL_DOUBLE_COLUMNS else jv.as_string_sql
+        cols.append(f"{typed('_v_' + c, '_v_' + c + '_kind')} AS {c}")
+    return staged.selectExpr(*[jv.q(k) for k in keep], *cols)
 
 
 def typed_features(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Canonical and tagging fields of feature records, typed; wrong JSON types are NULL."""
     keep = keep if keep is not None else ["object_key", "landed_at", "position"]
-    rec = F.col("record")
     base = typed_canonical(records.select(*keep, "record"), keep + ["record"])
     extra = ["skills", "skill_count", "experience_level", "work_mode", "feature_extracted_at"]
-    staged = base.select("*", *[jv.field(rec, c).alias(f"_v_{c}") for c in extra])
-    staged = jv.with_kinds(staged, [f"_v_{c}" for c in extra])
+    staged = jv.with_fields(base, "record", extra)
     return staged.select(
         *keep,
         *config.CANONICAL_COLUMNS,
-        jv.as_string_array(F.col("_v_skills")).alias("skills"),
-        jv.as_int(F.col("_v_skill_count"), F.col("_v_skill_count_kind")).alias("skill_count"),
-        jv.as_string(F.col("_v_experience_level"), F.col("_v_experience_level_kind")).alias("experience_level"),
-        jv.as_string(F.col("_v_work_mode"), F.col("_v_work_mode_kind")).alias("work_mode"),
-        jv.as_string(F.col("_v_feature_extracted_at"), F.col("_v_feature_extracted_at_kind")).alias(
-            "feature_extracted_at"
-        ),
+        jv.as_string_array("_v_skills").alias("skills"),
+        jv.as_int("_v_skill_count").alias("skill_count"),
+        jv.as_string("_v_experience_level").alias("experience_level"),
+        jv.as_string("_v_work_mode").alias("work_mode"),
+        jv.as_string("_v_feature_extracted_at").alias("feature_extracted_at"),
     )
 
 

@@ -35,13 +35,11 @@ def month_filter(zone: str, year: str, month: str):
 
 def feature_lake_rows(records: DataFrame) -> DataFrame:
     """Typed lake columns of feature records: company, experience_level, work_mode, skills, salary_avg."""
-    rec = F.col("record")
     keys = ["job_id", "company", "experience_level", "work_mode", "salary_avg"]
-    staged = records.select("*", *[jv.field(rec, k).alias(f"_v_{k}") for k in keys])
-    staged = jv.with_kinds(staged, [f"_v_{k}" for k in keys])
-    cols = {k: jv.as_string(F.col(f"_v_{k}"), F.col(f"_v_{k}_kind")) for k in keys if k != "salary_avg"}
-    cols["salary_avg"] = jv.as_double(F.col("_v_salary_avg"), F.col("_v_salary_avg_kind"))
-    cols["skills"] = jv.as_string_array(jv.field(rec, "skills"))
+    staged = jv.with_fields(records, "record", keys + ["skills"])
+    cols = {k: jv.as_string(f"_v_{k}") for k in keys if k != "salary_avg"}
+    cols["salary_avg"] = jv.as_double("_v_salary_avg")
+    cols["skills"] = jv.as_string_array("_v_skills")
     out = staged.withColumns(cols)
     return out.drop(*[c for c in out.columns if c.startswith("_v_")])
 
@@ -81,5 +79,4 @@ def work_modes(rows: DataFrame) -> DataFrame:
 
 def processed_company(records: DataFrame) -> DataFrame:
     """Processed lake rows with company typed as text."""
-    v = jv.field(F.col("record"), "company")
-    return records.withColumn("_v", v).withColumn("company", jv.as_string(F.col("_v"))).drop("_v")
+    return records.withColumn("company", jv.string_at("record", "company"))

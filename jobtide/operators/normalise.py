@@ -54,14 +54,11 @@ def raw_records(raw_objects: DataFrame) -> DataFrame:
 def clean_text_columns(records: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Stripped text of chosen record keys (exact keys, no alternates); blank or absent gives NULL."""
     keys = keys or ["id", "title", "company", "location"]
-    rec = F.col("record")
-    staged = records.select("object_key", "position", *[jv.field(rec, k).alias(f"_v_{k}") for k in keys])
-    staged = jv.with_kinds(staged, [f"_v_{k}" for k in keys])
-    return staged.select(
-        "object_key",
-        "position",
-        *[clean_text(jv.python_text(F.col(f"_v_{k}"), F.col(f"_v_{k}_kind"))).alias(k) for k in keys],
+    staged = jv.with_fields(records.select("object_key", "position", "record"), "record", keys)
+    staged = staged.selectExpr(
+        "object_key", "position", *[f"{jv.python_text_sql('_v_' + k, '_v_' + k + '_kind')} AS _t_{k}" for k in keys]
     )
+    return staged.select("object_key", "position", *[clean_text(F.col(f"_t_{k}")).alias(k) for k in keys])
 
 
 def choose_aliases(records: DataFrame, aliases: list[tuple[str, str]], extra: list[str] = ()) -> DataFrame:
@@ -71,30 +68,25 @@ def choose_aliases(records: DataFrame, aliases: list[tuple[str, str]], extra: li
     taken as they are, without an alternate.  Each step is its own
     projection so the JSON type tests are evaluated once per value.
     """
-    rec = F.col("record")
-    base = [c for c in records.columns]
-    staged = records.select(
+    base = [jv.q(c) for c in records.columns]
+    staged = records.selectExpr(
         *base,
-        *[jv.field(rec, main).alias(f"_a_{main}") for main, _ in aliases],
-        *[jv.field(rec, alt).alias(f"_b_{main}") for main, alt in aliases],
-        *[jv.field(rec, k).alias(f"_v_{k}") for k in extra],
+        *[f"{jv.field_sql('record', main)} AS _a_{main}" for main, _ in aliases],
+        *[f"{jv.field_sql('record', alt)} AS _b_{main}" for main, alt in aliases],
+        *[f"{jv.field_sql('record', k)} AS _v_{k}" for k in extra],
     )
     staged = jv.with_kinds(staged, [f"_a_{main}" for main, _ in aliases])
-    staged = staged.select(
+    staged = staged.selectExpr(
         *base,
         *[f"_v_{k}" for k in extra],
         *[
-            F.when(jv.is_truthy(F.col(f"_a_{m}"), F.col(f"_a_{m}_kind")), F.col(f"_a_{m}"))
-            .otherwise(F.col(f"_b_{m}"))
-            .alias(f"_v_{m}")
+            f"CASE WHEN {jv.is_truthy_sql(f'_a_{m}', f'_a_{m}_kind')} THEN _a_{m} ELSE _b_{m} END AS _v_{m}"
             for m, _ in aliases
         ],
     )
     names = [m for m, _ in aliases] + list(extra)
     staged = jv.with_kinds(staged, [f"_v_{k}" for k in names])
-    return staged.withColumns(
-        {f"_t_{k}": jv.python_text(F.col(f"_v_{k}"), F.col(f"_v_{k}_kind")) for k in names}
-    )
+    return staged.selectExpr("*", *[f"{jv.python_text_sql(f'_v_{k}', f'_v_{k}_kind')} AS _t_{k}" for k in names])
 
 
 def posted_dates(records: DataFrame, aliases: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -105,9 +97,9 @@ def posted_dates(records: DataFrame, aliases: list[tuple[str, str]] | None = Non
         "object_key",
         "position",
         F.col("_t_posted_at").alias("posted_raw"),
-        normalise_posted_at(
-            F.col("_v_posted_at_kind"), F.col("_t_posted_at"), jv.as_double(F.col("_v_posted_at"), F.col("_v_posted_at_kind"))
-        ).alias("posted_at"),
+        normalise_posted_at(F.col("_v_posted_at_kind"), F.col("_t_posted_at"), jv.as_double("_v_posted_at")).alias(
+            "posted_at"
+        ),
     )
 
 
@@ -130,12 +122,12 @@ def normalise_postings(
     staged = staged.withColumns(
         {
             "_salary": salary_range(
-                F.when(jv.is_truthy(F.col("_v_salary"), F.col("_v_salary_kind")), F.col("_t_salary"))
+                F.when(jv.is_truthy("_v_salary"), F.col("_t_salary"))
             ),
             "_posted": normalise_posted_at(
                 F.col("_v_posted_at_kind"),
                 F.col("_t_posted_at"),
-                jv.as_double(F.col("_v_posted_at"), F.col("_v_posted_at_kind")),
+                jv.as_double("_v_posted_at"),
             ),
         }
     )

@@ -18,11 +18,9 @@ from jobtide.functions.dates import days_between, iso_timestamp
 def with_contract_values(records: DataFrame, contract: list[tuple[str, str, bool]] | None = None) -> DataFrame:
     """Add `_v_<field>`, `_v_<field>_kind` and `_t_<field>` (Python text) for each contract field."""
     contract = contract or config.DQ_CONTRACT
-    rec = F.col("record")
     names = [name for name, _, _ in contract]
-    staged = records.select("*", *[jv.field(rec, n).alias(f"_v_{n}") for n in names])
-    staged = jv.with_kinds(staged, [f"_v_{n}" for n in names])
-    return staged.withColumns({f"_t_{n}": jv.python_text(F.col(f"_v_{n}"), F.col(f"_v_{n}_kind")) for n in names})
+    staged = jv.with_fields(records, "record", names)
+    return staged.selectExpr("*", *[f"{jv.python_text_sql(f'_v_{n}', f'_v_{n}_kind')} AS _t_{n}" for n in names])
 
 
 def _missing(name: str) -> Column:
@@ -90,10 +88,9 @@ def range_problems(low: float = config.SALARY_MIN_BOUND, high: float = config.SA
 
 def freshness(as_of: Column, max_age_days: int = config.FRESHNESS_MAX_AGE_DAYS) -> Column:
     """True when posted_at is falsy, or ISO text at most `max_age_days` whole days before `as_of` (not after it)."""
-    v, k = F.col("_v_posted_at"), F.col("_v_posted_at_kind")
     ts = iso_timestamp(F.col("_t_posted_at"))
     age = days_between(ts, as_of)
-    return F.when(~jv.is_truthy(v, k), True).when(ts.isNull(), False).otherwise(age.between(0, max_age_days))
+    return F.when(~jv.is_truthy("_v_posted_at"), True).when(ts.isNull(), False).otherwise(age.between(0, max_age_days))
 
 
 def validate(records: DataFrame, as_of: Column, contract: list[tuple[str, str, bool]] | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from jobtide import config
 from jobtide.operators import dedup, enrich, insight, lakequeries, metrics, normalise, quality, reports, warehouse
-from jobtide.session import scalar, use_utc
+from jobtide.session import scalar, use_utc, workspace
 from jobtide.sources import lake
 
 # ---------------------------------------------------------------- parameters
@@ -112,9 +112,8 @@ def posting_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 
     recs = processed_records(spark, root)
     keys = ["title", "company", "location", "job_id"]
-    staged = recs.select("object_key", "position", *[jv.field(F.col("record"), k).alias(f"_v_{k}") for k in keys])
-    staged = jv.with_kinds(staged, [f"_v_{k}" for k in keys])
-    texts = [jv.python_text(F.col(f"_v_{k}"), F.col(f"_v_{k}_kind")) for k in keys]
+    staged = jv.with_fields(recs.select("object_key", "position", "record"), "record", keys)
+    texts = [jv.python_text(f"_v_{k}") for k in keys]
     return staged.select("object_key", "position", fingerprint(*texts).alias("fingerprint"))
 
 
@@ -151,7 +150,8 @@ def dedup_index_refresh(spark: SparkSession, root: str, as_of: dt.datetime | Non
 
 def dedup_history(spark: SparkSession, root: str) -> DataFrame:
     """Thirty-day dedup replayed over the whole raw history by ingest time, from an empty index."""
-    postings = raw_postings(spark, root)
+    workspace(spark)
+    postings = raw_postings(spark, root).checkpoint()
     keys = dedup.admissions(
         postings.select("fingerprint", "clock", "object_key", "position"),
         index=None,
@@ -170,7 +170,8 @@ def _transform_output(postings: DataFrame) -> DataFrame:
 
 def transform_rows(spark: SparkSession, root: str, with_index: bool = True) -> DataFrame:
     """Admitted canonical rows of every raw object, in landing order, against the stored index."""
-    postings = raw_postings(spark, root)
+    workspace(spark)
+    postings = raw_postings(spark, root).checkpoint()
     index = lake.read_table(spark, root, "dedup_index") if with_index else None
     return dedup.admitted_postings(postings, index)
 
@@ -306,7 +307,10 @@ def fact_projection(spark: SparkSession, root: str, load_date=None) -> DataFrame
 
 def _load(spark: SparkSession, root: str, as_of=None, load_date=None) -> dict[str, DataFrame]:
     t = warehouse_tables(spark, root)
-    loaded = loaded_rows(spark, root, as_of, load_date)
+    # The gated rows feed four upserts; checkpointing them (to the shared
+    # checkpoint folder) parses the feature zone once and keeps plans small.
+    workspace(spark)
+    loaded = loaded_rows(spark, root, as_of, load_date).checkpoint()
     created = F.current_timestamp()
     dim_company = warehouse.upsert_dim_company(t["dim_company"], loaded, created)
     dim_skill = warehouse.upsert_dim_skill(t["dim_skill"], loaded, created)

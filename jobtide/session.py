@@ -18,14 +18,23 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def use_utc(spark: SparkSession) -> None:
-    """All times are UTC: session zone for date parts, windows and rendering."""
+    """Session settings the jobs rely on.
+
+    All times are UTC (date parts, windows, rendering).  Constraint
+    propagation is switched off: the JSON normalisation builds wide
+    projections, and inferring constraints over them costs the optimizer
+    minutes while adding no useful filter.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
 
 
 def workspace(spark: SparkSession) -> str:
     """The shared working folder: `spark.checkpoint.dir`, or a new local folder for local sessions."""
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):

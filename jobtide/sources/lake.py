@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobtide.functions import jsonvalues as jv
 
 ZONE_TABLES = ("raw_envelopes", "processed_envelopes", "feature_envelopes")
 
@@ -139,13 +138,3 @@ def envelope_text(name: str) -> Column:
 def envelope_int(name: str) -> Column:
     """An envelope key's value as an integer, NULL when it is not a number."""
     return F.try_variant_get(F.col(f"envelope.{name}"), "$", "int")
-
-
-def record_text(name: str) -> Column:
-    """A record field when it is a JSON string, else NULL."""
-    return jv.as_string(jv.field(F.col("record"), name))
-
-
-def record_double(name: str) -> Column:
-    """A record field when it is a JSON number, else NULL."""
-    return jv.as_double(jv.field(F.col("record"), name))
