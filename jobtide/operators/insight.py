@@ -175,3 +175,45 @@ def insight_rows(
     return doc.select(
         "insight_date", headline(doc).alias("headline"), body.alias("payload"), run_ts.alias("generated_at")
     )
+
+
+# Reference SQL (DuckDB dialect) for the insight parts, for the newest load
+# date of the fact; tests compare the Spark parts with these.
+
+_AS_OF = "(SELECT MAX(load_date) FROM fact_job_posting)"
+_SKILLED_POSTINGS = """
+    SELECT f.job_id, f.load_date, s.skill_name
+    FROM (SELECT DISTINCT job_id, skill_id FROM bridge_job_skill) b
+    JOIN fact_job_posting f ON f.job_id = b.job_id JOIN dim_skill s ON s.skill_id = b.skill_id
+"""
+
+INSIGHT_TOP_SKILLS_SQL = f"""
+SELECT skill_name, COUNT(*) AS demand FROM ({_SKILLED_POSTINGS})
+WHERE load_date = {_AS_OF}
+GROUP BY skill_name ORDER BY demand DESC, skill_name LIMIT 5
+"""
+
+INSIGHT_RISING_SKILLS_SQL = f"""
+WITH counts AS (
+    SELECT skill_name,
+           COUNT(*) FILTER (WHERE load_date >= {_AS_OF} - 7 AND load_date <= {_AS_OF}) AS current_count,
+           COUNT(*) FILTER (WHERE load_date >= {_AS_OF} - 14 AND load_date < {_AS_OF} - 7) AS prior_count
+    FROM ({_SKILLED_POSTINGS}) GROUP BY skill_name
+)
+SELECT skill_name, current_count, prior_count,
+       CAST(ROUND(100.0 * (current_count - prior_count) / GREATEST(prior_count, 1), 1) AS DOUBLE) AS pct_change
+FROM counts WHERE current_count >= 3
+ORDER BY pct_change DESC, skill_name LIMIT 5
+"""
+
+INSIGHT_REMOTE_SHARE_SQL = f"""
+SELECT CAST(ROUND(100.0 * COUNT(*) FILTER (WHERE work_mode = 'remote') / NULLIF(COUNT(*), 0), 1) AS DOUBLE)
+       AS remote_share_pct
+FROM fact_job_posting WHERE load_date = {_AS_OF}
+"""
+
+INSIGHT_MEDIAN_SALARY_SQL = f"""
+SELECT experience_level, CAST(ROUND(median(salary_avg), 0) AS DOUBLE) AS median_salary
+FROM fact_job_posting WHERE load_date = {_AS_OF} AND salary_avg IS NOT NULL
+GROUP BY experience_level
+"""

@@ -291,3 +291,144 @@ def load_freshness(fact: DataFrame, as_of: Column, max_age_days: int = 1) -> Dat
     latest = fact.agg(F.max("load_date").alias("latest_load_date"))
     age = F.datediff(as_of, F.col("latest_load_date"))
     return latest.select("latest_load_date", age.alias("age_days"), (age > max_age_days).alias("stale"))
+
+
+# Reference SQL (DuckDB dialect) stating what each report returns, over the
+# warehouse tables registered as views under their names.  Tests compare
+# the Spark reports with these.
+
+_POSTING_SKILLS_SQL = """
+    SELECT DISTINCT b.job_id, b.skill_id FROM bridge_job_skill b
+"""
+
+TOP_SKILLS_SQL = f"""
+WITH links AS ({_POSTING_SKILLS_SQL})
+SELECT s.skill_name, COUNT(*) AS demand
+FROM links l JOIN fact_job_posting f ON f.job_id = l.job_id JOIN dim_skill s ON s.skill_id = l.skill_id
+GROUP BY s.skill_name ORDER BY demand DESC, s.skill_name LIMIT 10
+"""
+
+MEDIAN_SALARY_BY_LEVEL_SQL = """
+SELECT experience_level, CAST(median(salary_avg) AS DOUBLE) AS median_salary, COUNT(*) AS postings
+FROM fact_job_posting WHERE salary_avg IS NOT NULL GROUP BY experience_level
+"""
+
+HIGHEST_PAYING_SKILLS_SQL = f"""
+WITH links AS ({_POSTING_SKILLS_SQL})
+SELECT s.skill_name, CAST(ROUND(AVG(f.salary_avg), 0) AS DOUBLE) AS avg_salary, COUNT(*) AS postings
+FROM links l JOIN fact_job_posting f ON f.job_id = l.job_id JOIN dim_skill s ON s.skill_id = l.skill_id
+WHERE f.salary_avg IS NOT NULL
+GROUP BY s.skill_name HAVING COUNT(*) >= 5
+ORDER BY avg_salary DESC, s.skill_name LIMIT 15
+"""
+
+WORK_MODE_SHARE_SQL = """
+SELECT work_mode, COUNT(*) AS postings,
+       CAST(ROUND(100.0 * COUNT(*) / SUM(COUNT(*)) OVER (), 1) AS DOUBLE) AS pct
+FROM fact_job_posting GROUP BY work_mode
+"""
+
+SKILL_COOCCURRENCE_SQL = f"""
+WITH links AS ({_POSTING_SKILLS_SQL}),
+named AS (
+    SELECT l.job_id, s.skill_name FROM links l
+    JOIN fact_job_posting f ON f.job_id = l.job_id JOIN dim_skill s ON s.skill_id = l.skill_id
+)
+SELECT a.skill_name AS skill_a, b.skill_name AS skill_b, COUNT(DISTINCT a.job_id) AS together
+FROM named a JOIN named b ON a.job_id = b.job_id AND a.skill_name < b.skill_name
+GROUP BY 1, 2 ORDER BY together DESC, skill_a, skill_b LIMIT 20
+"""
+
+DAILY_LOAD_VOLUME_SQL = """
+SELECT load_date, COUNT(*) AS jobs_loaded, COUNT(DISTINCT company_id) AS companies,
+       CAST(ROUND(AVG(skill_count), 1) AS DOUBLE) AS avg_skills_per_job
+FROM fact_job_posting GROUP BY load_date ORDER BY load_date DESC LIMIT 30
+"""
+
+SENIOR_HIRING_COMPANIES_SQL = """
+SELECT c.company_name, COUNT(*) AS senior_roles
+FROM fact_job_posting f JOIN dim_company c ON c.company_id = f.company_id
+WHERE f.experience_level = 'senior'
+GROUP BY c.company_name ORDER BY senior_roles DESC, c.company_name LIMIT 10
+"""
+
+RUNNING_JOB_TOTAL_SQL = """
+SELECT load_date, jobs, SUM(jobs) OVER (ORDER BY load_date) AS running_total
+FROM (SELECT load_date, COUNT(*) AS jobs FROM fact_job_posting GROUP BY load_date)
+"""
+
+WORK_MODE_PIVOT_SQL = """
+SELECT load_date,
+       COUNT(*) FILTER (WHERE work_mode = 'remote') AS remote,
+       COUNT(*) FILTER (WHERE work_mode = 'hybrid') AS hybrid,
+       COUNT(*) FILTER (WHERE work_mode = 'onsite') AS onsite,
+       COUNT(*) FILTER (WHERE work_mode = 'unknown') AS unknown,
+       COUNT(*) FILTER (WHERE work_mode IS NULL OR work_mode NOT IN ('remote', 'hybrid', 'onsite', 'unknown')) AS other
+FROM fact_job_posting GROUP BY load_date
+"""
+
+LOAD_FRESHNESS_SQL = """
+SELECT MAX(load_date) AS latest_load_date,
+       CAST(date_diff('day', MAX(load_date), (SELECT MAX(load_date) FROM fact_job_posting)) AS INTEGER) AS age_days,
+       date_diff('day', MAX(load_date), (SELECT MAX(load_date) FROM fact_job_posting)) > 1 AS stale
+FROM fact_job_posting
+"""
+
+SKILL_DEMAND_DAILY_SQL = f"""
+WITH links AS ({_POSTING_SKILLS_SQL})
+SELECT f.load_date, s.skill_name, COUNT(*) AS posting_count,
+       CAST(ROUND(AVG(f.salary_avg), 0) AS DOUBLE) AS avg_salary,
+       COUNT(*) FILTER (WHERE f.work_mode = 'remote') AS remote_count
+FROM links l JOIN fact_job_posting f ON f.job_id = l.job_id JOIN dim_skill s ON s.skill_id = l.skill_id
+GROUP BY f.load_date, s.skill_name
+"""
+
+SALARY_BY_LEVEL_DAILY_SQL = """
+SELECT load_date, experience_level, COUNT(*) AS posting_count,
+       CAST(ROUND(MIN(salary_avg), 0) AS DOUBLE) AS min_salary,
+       CAST(ROUND(median(salary_avg), 0) AS DOUBLE) AS median_salary,
+       CAST(ROUND(AVG(salary_avg), 0) AS DOUBLE) AS avg_salary,
+       CAST(ROUND(MAX(salary_avg), 0) AS DOUBLE) AS max_salary
+FROM fact_job_posting WHERE salary_avg IS NOT NULL
+GROUP BY load_date, experience_level
+"""
+
+TOP_HIRING_COMPANIES_SQL = """
+SELECT c.company_name, COUNT(*) AS open_postings,
+       CAST(ROUND(AVG(f.salary_avg), 0) AS DOUBLE) AS avg_salary, MAX(f.load_date) AS last_seen,
+       CAST(ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, c.company_name) AS INTEGER) AS rank
+FROM fact_job_posting f JOIN dim_company c ON c.company_id = f.company_id
+GROUP BY c.company_name
+"""
+
+SKILL_MOMENTUM_SQL = """
+SELECT skill_name, week_start, posting_count,
+       LAG(posting_count) OVER w AS prev_count,
+       posting_count - LAG(posting_count) OVER w AS wow_change,
+       CAST(ROUND(100.0 * (posting_count - LAG(posting_count) OVER w) / NULLIF(LAG(posting_count) OVER w, 0), 1)
+            AS DOUBLE) AS wow_pct_change
+FROM (SELECT DISTINCT skill_name, week_start, posting_count FROM trend_skill_weekly)
+WINDOW w AS (PARTITION BY skill_name ORDER BY week_start)
+"""
+
+CURRENT_WEEK_MOMENTUM_SQL = f"""
+SELECT * FROM ({SKILL_MOMENTUM_SQL})
+WHERE week_start = date_trunc('week', (SELECT MAX(load_date) FROM fact_job_posting))::DATE
+ORDER BY wow_pct_change DESC NULLS LAST, skill_name LIMIT 10
+"""
+
+SKILL_WEEKLY_SNAPSHOT_SQL = f"""
+WITH params AS (SELECT MAX(load_date) AS d, date_trunc('week', MAX(load_date))::DATE AS w FROM fact_job_posting),
+links AS ({_POSTING_SKILLS_SQL}),
+fresh AS (
+    SELECT (SELECT w FROM params) AS week_start, s.skill_name, CAST(COUNT(*) AS INTEGER) AS posting_count,
+           CAST(ROUND(AVG(f.salary_avg), 2) AS DECIMAL(12,2)) AS avg_salary
+    FROM links l JOIN fact_job_posting f ON f.job_id = l.job_id JOIN dim_skill s ON s.skill_id = l.skill_id
+    WHERE f.load_date >= (SELECT w FROM params) AND f.load_date <= (SELECT d FROM params)
+    GROUP BY s.skill_name
+)
+SELECT week_start, skill_name, posting_count, avg_salary FROM fresh
+UNION ALL
+SELECT DISTINCT t.week_start, t.skill_name, t.posting_count, t.avg_salary FROM trend_skill_weekly t
+WHERE NOT EXISTS (SELECT 1 FROM fresh n WHERE n.week_start = t.week_start AND n.skill_name = t.skill_name)
+"""
