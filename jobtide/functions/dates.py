@@ -40,7 +40,7 @@ def iso_parts(text: Column) -> Column:
     parts = F.split(F.regexp_replace(t, _ISO, "$1|$2|$3|$4|$5|$6|$7|$8"), r"\|", -1)
 
     def part(i: int) -> Column:
-        return F.element_at(parts, i)
+        return F.coalesce(F.try_element_at(parts, F.lit(i)), F.lit(""))
 
     def or_zero(c: Column) -> Column:
         return F.when(c == "", "00").otherwise(c)
