@@ -102,6 +102,19 @@ def with_key_date(df: DataFrame, key: str = "object_key") -> DataFrame:
     return df.withColumns({"year": y, "month": m, "day": d})
 
 
+def spread(objects: DataFrame, key: str = "object_key") -> DataFrame:
+    """Hash-distribute objects over the cluster when the input has fewer splits than task slots.
+
+    A lake table stored as a few large files (or one row group) would
+    otherwise be parsed by a few tasks, and parsing is the costly step.  On
+    inputs that already split into enough tasks this adds no shuffle.
+    """
+    slots = objects.sparkSession.sparkContext.defaultParallelism
+    if objects.rdd.getNumPartitions() < slots:
+        return objects.repartition(slots, key)
+    return objects
+
+
 def zone_objects(spark: SparkSession, root: str, zone: str, dedupe: bool | None = None) -> DataFrame:
     """Objects of a lake zone with parsed envelopes: object_key, landed_at, envelope, parsed.
 
@@ -112,8 +125,7 @@ def zone_objects(spark: SparkSession, root: str, zone: str, dedupe: bool | None
     objects = read_table(spark, root, table)
     if dedupe is None:
         dedupe = zone != "raw"
-    if dedupe:
-        objects = first_announcements(objects)
+    objects = first_announcements(objects) if dedupe else spread(objects)
     return parse_bodies(objects, zone)
 
 
