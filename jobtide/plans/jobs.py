@@ -128,7 +128,8 @@ def transform_job(spark: SparkSession, root: str, out: str | None = None, with_i
     """
     use_utc(spark)
     out = out or run_folder(spark, "transform_job")
-    admitted = Q.transform_rows(spark, root, with_index=with_index)
+    # Admissions feed both the processed zone and the new index: compute them once.
+    admitted = Q.transform_rows(spark, root, with_index=with_index).checkpoint()
     rows = admitted.select(
         *config.CANONICAL_COLUMNS,
         "fingerprint",
