@@ -38,16 +38,6 @@ def cents(amount: Column) -> Column:
     return (amount * 100).cast(_INT)
 
 
-def avg_amount(amount: Column, scale: int) -> tuple[Column, Column]:
-    """Aggregates for an exact rounded mean of amounts: (sum of cents, count of non-null)."""
-    return F.sum(cents(amount)), F.count(amount)
-
-
-def mean_rounded(sum_cents: Column, count: Column, scale: int) -> Column:
-    """Mean of amounts from their sum in cents and their count, rounded half away from zero; NULL if none."""
-    return round_ratio(sum_cents, count * 100, scale)
-
-
 def median_cents(amount: Column) -> Column:
     """Exact median of amounts, in cents (DOUBLE, possibly ending in .5)."""
     return F.percentile(cents(amount).cast("long"), F.lit(0.5))

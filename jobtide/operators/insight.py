@@ -18,11 +18,6 @@ from jobtide.functions.numbers import cents_rounded, median_cents, round_ratio
 from jobtide.operators.reports import posting_skills
 
 
-def days_of(spark_df: DataFrame, as_of: Column) -> DataFrame:
-    """A one-row table of insight dates holding `as_of`."""
-    return spark_df.sparkSession.range(1).select(as_of.cast("date").alias("insight_date"))
-
-
 def _ranked(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     w = Window.partitionBy("insight_date").orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k)

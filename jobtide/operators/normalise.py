@@ -167,6 +167,3 @@ def with_fingerprint(postings: DataFrame) -> DataFrame:
         "fingerprint", fingerprint(F.col("title"), F.col("company"), F.col("location"), F.col("job_id"))
     )
 
-
-def canonical_columns() -> list[str]:
-    return list(config.CANONICAL_COLUMNS)

@@ -162,12 +162,6 @@ def dedup_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _transform_output(postings: DataFrame) -> DataFrame:
-    return postings.select(
-        *config.CANONICAL_COLUMNS, "fingerprint", F.col("object_key").alias("batch_key"), "position"
-    )
-
-
 def transform_rows(spark: SparkSession, root: str, with_index: bool = True) -> DataFrame:
     """Admitted canonical rows of every raw object, in landing order, against the stored index."""
     workspace(spark)
@@ -459,11 +453,6 @@ def load_freshness(spark: SparkSession, root: str, as_of: dt.date | None = None)
     return reports.load_freshness(warehouse_tables(spark, root)["fact_job_posting"], _date(as_of))
 
 
-def report_refresh_skill_demand(spark: SparkSession, root: str) -> DataFrame:
-    """The rebuilt daily skill-demand report table (the salary report is rebuilt alongside by the job)."""
-    return skill_demand_daily(spark, root)
-
-
 # ---------------------------------------------------------------- lake queries
 
 

@@ -65,6 +65,9 @@ def local_session(app: str = "jobtide", cores: str = "*", shuffle_partitions: in
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Parsing and tagging cost CPU per record, not per byte: let adaptive
+        # execution keep small shuffles spread over the task slots.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
