@@ -142,6 +142,14 @@ def transform_job(spark: SparkSession, root: str, out: str | None = None, with_i
     written = spark.read.parquet(os.path.join(out, "processed"))
     counts = dedup.stage_counts(Q.raw_objects(spark, root), written.select(F.col("batch_key").alias("object_key")))
     counts.write.mode("overwrite").parquet(os.path.join(out, "stage_counts"))
+    counts = spark.read.parquet(os.path.join(out, "stage_counts"))
+    counts.agg(
+        F.count(F.lit(1)).alias("objects"),
+        F.count_if(~F.col("parsed")).alias("unparsed_objects"),
+        F.sum("records_read").alias("records_read"),
+        F.sum("written").alias("written"),
+        F.sum("duplicates").alias("duplicates"),
+    ).write.mode("overwrite").parquet(os.path.join(out, "stage_totals"))
     as_of = Q.latest_landing(spark, root, "raw_envelopes")
     old_index = lake.read_table(spark, root, "dedup_index") if with_index else spark.createDataFrame(
         [], "fingerprint string, admitted_at timestamp"
@@ -194,6 +202,10 @@ def load_job(spark: SparkSession, root: str, as_of=None, load_date=None, out: st
         "object_key", "position", "job_id", "problems", F.to_json("record").alias("record")
     ).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     verdicts = quality.gate(report)
+    verdicts.write.mode("overwrite").parquet(os.path.join(out, "gate_verdicts"))
+    validated.filter("valid").select("object_key", "position", "job_id", "warned", F.to_json("record").alias("record")).write.mode(
+        "overwrite"
+    ).parquet(os.path.join(out, "clean"))
     gated = quality.gated_records(validated, verdicts)
     loaded = warehouse.fact_projection(
         gated.select("object_key", "landed_at", "position", "record"), F.lit(load_date).cast("date")
@@ -222,6 +234,17 @@ def load_job(spark: SparkSession, root: str, as_of=None, load_date=None, out: st
     return warehouse.with_company_name(fact, dim_company)
 
 
+def export_warehouse_jdbc(version: str, url: str, properties: dict[str, str], mode: str = "overwrite") -> None:
+    """Copy a committed warehouse version to a relational database over JDBC.
+
+    Each table is written in one `write.jdbc` call; run it after the
+    `_COMMITTED` marker exists so a partial load is never exported.
+    """
+    spark = SparkSession.getActiveSession()
+    for name in ("dim_company", "dim_skill", "fact_job_posting", "bridge_job_skill"):
+        spark.read.parquet(os.path.join(version, name)).write.jdbc(url, name, mode=mode, properties=properties)
+
+
 def report_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rebuild the stored skill-demand and salary-by-level report tables.
 
