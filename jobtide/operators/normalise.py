@@ -16,20 +16,23 @@ from jobtide.functions.text import clean_text, fingerprint
 from jobtide.sources import lake
 
 
+def _envelope_fields() -> dict:
+    return {
+        "ingested_at": lake.envelope_text("ingested_at"),
+        "query": lake.envelope_text("query"),
+        "location": lake.envelope_text("location"),
+    }
+
+
 def raw_scan(raw_objects: DataFrame) -> DataFrame:
     """One row per raw record, with the envelope's fields and the record as JSON text.
 
     Input: parsed raw objects (`lake.zone_objects(..., "raw")`).
     """
-    rows = lake.records_of(raw_objects, keep=["object_key", "landed_at"])
+    envelope = _envelope_fields() | {"count": lake.envelope_int("count")}
+    rows = lake.records_of(raw_objects, keep=["object_key"], envelope=envelope)
     return rows.select(
-        "object_key",
-        "position",
-        lake.envelope_text("ingested_at").alias("ingested_at"),
-        lake.envelope_text("query").alias("query"),
-        lake.envelope_text("location").alias("location"),
-        lake.envelope_int("count").alias("count"),
-        F.to_json("record").alias("record"),
+        "object_key", "position", "ingested_at", "query", "location", "count", F.to_json("record").alias("record")
     )
 
 
@@ -39,16 +42,8 @@ def raw_records(raw_objects: DataFrame) -> DataFrame:
     Columns: object_key, landed_at, position, record, ingested_at, query,
     location.
     """
-    rows = lake.records_of(raw_objects, keep=["object_key", "landed_at"])
-    return rows.select(
-        "object_key",
-        "landed_at",
-        "position",
-        "record",
-        lake.envelope_text("ingested_at").alias("ingested_at"),
-        lake.envelope_text("query").alias("query"),
-        lake.envelope_text("location").alias("location"),
-    )
+    rows = lake.records_of(raw_objects, keep=["object_key", "landed_at"], envelope=_envelope_fields())
+    return rows.select("object_key", "landed_at", "position", "record", "ingested_at", "query", "location")
 
 
 def clean_text_columns(records: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from jobtide import config
 from jobtide.operators import dedup, enrich, metrics, normalise, quality, reports, warehouse
 from jobtide.plans import queries as Q
-from jobtide.session import run_folder, use_utc, workspace
+from jobtide.session import materialize, run_folder, use_utc, workspace
 from jobtide.sources import lake
 
 PROCESSED_PARTITIONS = ["year", "month", "day", "batch_key"]
@@ -129,7 +129,7 @@ def transform_job(spark: SparkSession, root: str, out: str | None = None, with_i
     use_utc(spark)
     out = out or run_folder(spark, "transform_job")
     # Admissions feed both the processed zone and the new index: compute them once.
-    admitted = Q.transform_rows(spark, root, with_index=with_index).checkpoint()
+    admitted = materialize(Q.transform_rows(spark, root, with_index=with_index), "admitted")
     rows = admitted.select(
         *config.CANONICAL_COLUMNS,
         "fingerprint",
@@ -195,8 +195,8 @@ def load_job(spark: SparkSession, root: str, as_of=None, load_date=None, out: st
     load_date = load_date or as_of.date()
     out = out or run_folder(spark, "load_job")
     objs = lake.zone_objects(spark, root, "features")
-    validated = quality.validate(enrich.curated_records(objs), F.lit(as_of).cast("timestamp")).checkpoint()
-    report = quality.batch_report(objs, validated).checkpoint()
+    validated = materialize(quality.validate(enrich.curated_records(objs), F.lit(as_of).cast("timestamp")), "validated")
+    report = materialize(quality.batch_report(objs, validated), "report")
     report.write.mode("overwrite").parquet(os.path.join(out, "dq_report"))
     validated.filter(~F.col("valid")).select(
         "object_key", "position", "job_id", "problems", F.to_json("record").alias("record")
@@ -209,7 +209,8 @@ def load_job(spark: SparkSession, root: str, as_of=None, load_date=None, out: st
     gated = quality.gated_records(validated, verdicts)
     loaded = warehouse.fact_projection(
         gated.select("object_key", "landed_at", "position", "record"), F.lit(load_date).cast("date")
-    ).withColumn("ord", F.struct("landed_at", "object_key", "position")).checkpoint()
+    ).withColumn("ord", F.struct("landed_at", "object_key", "position"))
+    loaded = materialize(loaded, "loaded")
     t = Q.warehouse_tables(spark, root)
     created = F.lit(dt.datetime.combine(load_date, dt.time())).cast("timestamp")
     dim_company = warehouse.upsert_dim_company(t["dim_company"], loaded, created)

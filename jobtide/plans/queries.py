@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from jobtide import config
 from jobtide.operators import dedup, enrich, insight, lakequeries, metrics, normalise, quality, reports, warehouse
-from jobtide.session import scalar, use_utc, workspace
+from jobtide.session import materialize, scalar, use_utc
 from jobtide.sources import lake
 
 # ---------------------------------------------------------------- parameters
@@ -150,8 +150,7 @@ def dedup_index_refresh(spark: SparkSession, root: str, as_of: dt.datetime | Non
 
 def dedup_history(spark: SparkSession, root: str) -> DataFrame:
     """Thirty-day dedup replayed over the whole raw history by ingest time, from an empty index."""
-    workspace(spark)
-    postings = raw_postings(spark, root).checkpoint()
+    postings = materialize(raw_postings(spark, root), "postings")
     keys = dedup.admissions(
         postings.select("fingerprint", "clock", "object_key", "position"),
         index=None,
@@ -164,8 +163,7 @@ def dedup_history(spark: SparkSession, root: str) -> DataFrame:
 
 def transform_rows(spark: SparkSession, root: str, with_index: bool = True) -> DataFrame:
     """Admitted canonical rows of every raw object, in landing order, against the stored index."""
-    workspace(spark)
-    postings = raw_postings(spark, root).checkpoint()
+    postings = materialize(raw_postings(spark, root), "postings")
     index = lake.read_table(spark, root, "dedup_index") if with_index else None
     return dedup.admitted_postings(postings, index)
 
@@ -301,10 +299,9 @@ def fact_projection(spark: SparkSession, root: str, load_date=None) -> DataFrame
 
 def _load(spark: SparkSession, root: str, as_of=None, load_date=None) -> dict[str, DataFrame]:
     t = warehouse_tables(spark, root)
-    # The gated rows feed four upserts; checkpointing them (to the shared
-    # checkpoint folder) parses the feature zone once and keeps plans small.
-    workspace(spark)
-    loaded = loaded_rows(spark, root, as_of, load_date).checkpoint()
+    # The gated rows feed four upserts; materializing them in the shared
+    # workspace parses the feature zone once and keeps plans small.
+    loaded = materialize(loaded_rows(spark, root, as_of, load_date), "loaded")
     created = F.current_timestamp()
     dim_company = warehouse.upsert_dim_company(t["dim_company"], loaded, created)
     dim_skill = warehouse.upsert_dim_skill(t["dim_skill"], loaded, created)

@@ -50,6 +50,20 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(workspace(spark), "jobtide", job, uuid.uuid4().hex)
 
 
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write `df` once as Parquet under the workspace and return the table read back.
+
+    This cuts lineage where one intermediate result feeds several outputs.
+    Unlike `checkpoint()`, which computes its input once for the action and
+    again for the checkpoint files, the rows are computed exactly once; and
+    the folder is on the shared workspace, so losing an executor loses
+    nothing.
+    """
+    path = os.path.join(run_folder(df.sparkSession, "materialized"), label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def scalar(df: DataFrame):
     """The single value of a one-row, one-column aggregate (e.g. a max over a column)."""
     row = df.first()

@@ -129,16 +129,21 @@ def zone_objects(spark: SparkSession, root: str, zone: str, dedupe: bool | None
     return parse_bodies(objects, zone)
 
 
-def records_of(objects: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def records_of(
+    objects: DataFrame, keep: list[str] | None = None, envelope: dict[str, Column] | None = None
+) -> DataFrame:
     """One row per element of `records` in parsed bodies: `position` (0-based) and `record` (VARIANT).
 
-    Columns in `keep` are carried along.  Bodies that did not parse, or whose
-    `records` is not a list, give no rows.
+    Columns in `keep` are carried along, and envelope values in `envelope`
+    (name -> expression) are extracted before the records are exploded, so
+    no record row carries the whole body.  Bodies that did not parse, or
+    whose `records` is not a list, give no rows.
     """
     keep = keep or []
+    envelope = envelope or {}
     recs = F.try_variant_get(F.col("envelope.records"), "$", "array<variant>")
     return objects.filter("parsed").select(
-        *keep, "envelope", F.posexplode(recs).alias("position", "record")
+        *keep, *[c.alias(n) for n, c in envelope.items()], F.posexplode(recs).alias("position", "record")
     )
 
 
