@@ -23,7 +23,9 @@ def _ranked(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k)
 
 
-def top_skills_by_day(fact: DataFrame, bridge: DataFrame, dim_skill: DataFrame, days: DataFrame, k: int = 5) -> DataFrame:
+def top_skills_by_day(
+    fact: DataFrame, bridge: DataFrame, dim_skill: DataFrame, days: DataFrame, k: int = 5
+) -> DataFrame:
     """Per insight day: the `k` skills with most postings loaded that day (rank, skill_name, demand)."""
     rows = posting_skills(fact, bridge, dim_skill, ["load_date"])
     today = rows.join(days, rows["load_date"] == days["insight_date"]).drop("load_date")
@@ -36,9 +38,8 @@ def rising_skills_by_day(
 ) -> DataFrame:
     """Per insight day D: skills by % growth of postings in [D-7, D] over [D-14, D-7)."""
     rows = posting_skills(fact, bridge, dim_skill, ["load_date"])
-    spread = rows.select(
-        "skill_name", "load_date", F.explode(F.sequence(F.col("load_date"), F.date_add("load_date", 14))).alias("insight_date")
-    ).join(days, "insight_date")
+    counted_on = F.explode(F.sequence(F.col("load_date"), F.date_add("load_date", 14))).alias("insight_date")
+    spread = rows.select("skill_name", "load_date", counted_on).join(days, "insight_date")
     lag = F.datediff("insight_date", "load_date")
     counts = spread.groupBy("insight_date", "skill_name").agg(
         F.count_if(lag <= 7).alias("current_count"), F.count_if(lag > 7).alias("prior_count")
@@ -72,8 +73,9 @@ def payload(
     fact: DataFrame, bridge: DataFrame, dim_skill: DataFrame, days: DataFrame, generated_at: Column
 ) -> DataFrame:
     """One insight document per day, nested as lists of structs; empty parts are empty lists."""
+    top_entry = F.struct("_rank", F.struct(F.col("skill_name").alias("skill"), "demand").alias("v"))
     top = top_skills_by_day(fact, bridge, dim_skill, days).groupBy("insight_date").agg(
-        F.array_sort(F.collect_list(F.struct("_rank", F.struct(F.col("skill_name").alias("skill"), "demand").alias("v")))).alias("_t")
+        F.array_sort(F.collect_list(top_entry)).alias("_t")
     )
     rise = rising_skills_by_day(fact, bridge, dim_skill, days).groupBy("insight_date").agg(
         F.array_sort(
@@ -147,7 +149,13 @@ def headline(doc: DataFrame, empty: str = config.EMPTY_HEADLINE) -> Column:
             ),
             F.when(
                 (F.size("rising_skills") > 0) & (rise["pct_change"] > 0),
-                F.concat(F.lit("Fastest riser: "), rise["skill"], F.lit(" (+"), _one_decimal(rise["pct_change"]), F.lit("% WoW)")),
+                F.concat(
+                    F.lit("Fastest riser: "),
+                    rise["skill"],
+                    F.lit(" (+"),
+                    _one_decimal(rise["pct_change"]),
+                    F.lit("% WoW)"),
+                ),
             ),
             F.when(
                 F.col("remote_share_pct").isNotNull(),

@@ -78,11 +78,14 @@ def range_problems(low: float = config.SALARY_MIN_BOUND, high: float = config.SA
     msgs = [
         F.when(
             flags["min_gt_max"],
-            F.format_string("salary_min (%s) greater than salary_max (%s)", F.col("_t_salary_min"), F.col("_t_salary_max")),
+            F.format_string(
+                "salary_min (%s) greater than salary_max (%s)", F.col("_t_salary_min"), F.col("_t_salary_max")
+            ),
         )
     ]
     for label, flag in (("salary_min", "min_out"), ("salary_avg", "avg_out"), ("salary_max", "max_out")):
-        msgs.append(F.when(flags[flag], F.format_string(f"{label} (%s) outside plausible bounds", F.col(f"_t_{label}"))))
+        text = F.format_string(f"{label} (%s) outside plausible bounds", F.col(f"_t_{label}"))
+        msgs.append(F.when(flags[flag], text))
     return F.array_compact(F.array(*msgs))
 
 
@@ -115,6 +118,10 @@ def validate(records: DataFrame, as_of: Column, contract: list[tuple[str, str, b
     return staged.drop(*[c for c in staged.columns if c.startswith("_v_") or c.startswith("_t_")])
 
 
+_ERRORS = "array<struct<index:int,job_id:string,problems:array<string>>>"
+_WARNINGS = "array<struct<index:int,job_id:string>>"
+
+
 def batch_report(objects: DataFrame, validated: DataFrame, sample: int = config.DQ_REPORT_SAMPLE) -> DataFrame:
     """One report row per parsed batch: totals, pass rate, error and warning counts and samples."""
     totals = objects.filter("parsed").select(
@@ -136,8 +143,8 @@ def batch_report(objects: DataFrame, validated: DataFrame, sample: int = config.
         "total",
         F.coalesce("valid", F.lit(0)).alias("valid"),
         F.coalesce("warning_count", F.lit(0)).alias("warning_count"),
-        F.coalesce(F.slice("_errors", 1, sample), F.array().cast("array<struct<index:int,job_id:string,problems:array<string>>>")).alias("errors"),
-        F.coalesce(F.slice("_warnings", 1, sample), F.array().cast("array<struct<index:int,job_id:string>>")).alias("warnings"),
+        F.coalesce(F.slice("_errors", 1, sample), F.array().cast(_ERRORS)).alias("errors"),
+        F.coalesce(F.slice("_warnings", 1, sample), F.array().cast(_WARNINGS)).alias("warnings"),
     )
     return rep.select(
         "object_key",

@@ -249,7 +249,12 @@ def daily_load_volume(fact: DataFrame, days: int = 30) -> DataFrame:
         F.count("skill_count").alias("_n"),
     )
     return (
-        agg.select("load_date", "jobs_loaded", "companies", round_ratio(F.col("_s"), F.col("_n"), 1).alias("avg_skills_per_job"))
+        agg.select(
+            "load_date",
+            "jobs_loaded",
+            "companies",
+            round_ratio(F.col("_s"), F.col("_n"), 1).alias("avg_skills_per_job"),
+        )
         .orderBy(F.col("load_date").desc())
         .limit(days)
     )

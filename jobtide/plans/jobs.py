@@ -203,9 +203,10 @@ def load_job(spark: SparkSession, root: str, as_of=None, load_date=None, out: st
     ).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     verdicts = quality.gate(report)
     verdicts.write.mode("overwrite").parquet(os.path.join(out, "gate_verdicts"))
-    validated.filter("valid").select("object_key", "position", "job_id", "warned", F.to_json("record").alias("record")).write.mode(
-        "overwrite"
-    ).parquet(os.path.join(out, "clean"))
+    clean = validated.filter("valid").select(
+        "object_key", "position", "job_id", "warned", F.to_json("record").alias("record")
+    )
+    clean.write.mode("overwrite").parquet(os.path.join(out, "clean"))
     gated = quality.gated_records(validated, verdicts)
     loaded = warehouse.fact_projection(
         gated.select("object_key", "landed_at", "position", "record"), F.lit(load_date).cast("date")

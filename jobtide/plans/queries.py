@@ -293,7 +293,8 @@ def loaded_rows(spark: SparkSession, root: str, as_of=None, load_date=None) -> D
 def fact_projection(spark: SparkSession, root: str, load_date=None) -> DataFrame:
     """Every parsed feature record shaped into a fact row."""
     load_date = load_date or latest_landing(spark, root, "feature_envelopes").date()
-    rows = warehouse.fact_projection(feature_records(spark, root).select("object_key", "position", "record"), _date(load_date))
+    records = feature_records(spark, root).select("object_key", "position", "record")
+    rows = warehouse.fact_projection(records, _date(load_date))
     return rows.drop("skills")
 
 
@@ -453,7 +454,9 @@ def load_freshness(spark: SparkSession, root: str, as_of: dt.date | None = None)
 # ---------------------------------------------------------------- lake queries
 
 
-def lake_top_skills_month(spark: SparkSession, root: str, year: str | None = None, month: str | None = None) -> DataFrame:
+def lake_top_skills_month(
+    spark: SparkSession, root: str, year: str | None = None, month: str | None = None
+) -> DataFrame:
     """The ten skills most often tagged in one month of the feature zone."""
     if year is None or month is None:
         last = latest_key_date(spark, root, "feature_envelopes")
@@ -547,7 +550,11 @@ def insight_payload(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     from jobtide.functions.dates import iso_utc_text
 
     return insight.payload(
-        t["fact_job_posting"], t["bridge_job_skill"], t["dim_skill"], _days(spark, as_of), iso_utc_text(F.current_timestamp())
+        t["fact_job_posting"],
+        t["bridge_job_skill"],
+        t["dim_skill"],
+        _days(spark, as_of),
+        iso_utc_text(F.current_timestamp()),
     )
 
 
@@ -565,7 +572,8 @@ def insight_rows(spark: SparkSession, root: str, from_date=None, to_date=None) -
         from_date = to_date - dt.timedelta(days=6)
     t = warehouse_tables(spark, root)
     days = spark.range(1).select(F.explode(F.sequence(_date(from_date), _date(to_date))).alias("insight_date"))
-    return insight.insight_rows(t["fact_job_posting"], t["bridge_job_skill"], t["dim_skill"], days, F.current_timestamp())
+    fact, bridge, dim_skill = t["fact_job_posting"], t["bridge_job_skill"], t["dim_skill"]
+    return insight.insight_rows(fact, bridge, dim_skill, days, F.current_timestamp())
 
 
 # ---------------------------------------------------------------- run metrics and logs
