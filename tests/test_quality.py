@@ -68,3 +68,29 @@ def test_report_and_gate(spark):
     report = quality.batch_report(objects, validated).first()
     assert (report["total"], report["valid"], report["pass_rate"]) == (5, 4, 0.8)
     assert quality.gate(quality.batch_report(objects, validated)).first()["passed"] is True
+
+
+def _report(spark, recs):
+    records = _records(spark, recs) if recs else spark.createDataFrame(
+        [], "object_key string, position int, text string"
+    ).select("object_key", "position", F.parse_json("text").alias("record"))
+    validated = quality.validate(records, F.lit(AS_OF).cast("timestamp"))
+    objects = spark.createDataFrame([("batch", True, json.dumps(recs))], "object_key string, parsed boolean, b string")
+    objects = objects.select("object_key", "parsed", F.struct(F.parse_json("b").alias("records")).alias("envelope"))
+    return quality.gate(quality.batch_report(objects, validated)).first()
+
+
+def test_three_of_four_fails_the_gate(spark):
+    row = _report(spark, [dict(GOOD)] * 3 + [{**GOOD, "title": ""}])
+    assert (row["pass_rate"], row["passed"]) == (0.75, False)
+
+
+def test_empty_batch_passes(spark):
+    row = _report(spark, [])
+    assert (row["pass_rate"], row["passed"]) == (1.0, True)
+
+
+def test_stale_row_is_kept_with_a_warning(spark):
+    stale = {**GOOD, "posted_at": "2020-01-01T00:00:00Z"}
+    problems, valid, warned = _problems(spark, [stale])[0]
+    assert (problems, valid, warned) == ([], True, True)
