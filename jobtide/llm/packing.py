@@ -11,9 +11,12 @@ Documents longer than a sequence are cut into whole sequences and a rest.
 
 from __future__ import annotations
 
+import gc
 import heapq
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -21,53 +24,89 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.llm.tables import fresh, numbered, quoted
+from jobtide.llm.words import Buffer
 from jobtide.session import materialize
 
 SEQUENCE = 4096
 END_ID = 2
 #: Words whose ids a worker remembers.
-_REMEMBERED = 500_000
+_REMEMBERED = 1_200_000
 
 
 class WordTokenizer:
     """Token ids of texts under a tokenizer for which white space only separates words.
 
     Such a tokenizer treats each word alone, so the ids of a word are worked
-    out once and remembered.
+    out once and remembered.  Words are told apart by 64-bit hashes and their
+    ids lie in one array, which keeps the work per word in numpy.
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._ids: dict[str, bytes] = {"": b""}
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self._ids) + len(words) > _REMEMBERED:
-            self._ids = {"": b""}
-        for at in range(0, len(words), 10_000):
-            some = words[at : at + 10_000]
-            for word, found in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self._ids[word] = np.array(found.ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str], end: int) -> list[bytes]:
-        """Each text's ids and the end id, as little-endian 32-bit numbers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({w for words in split for w in words} - self._ids.keys())
-        if new:
-            # A word ends where its closing punctuation begins, and ASCII capitals are lower-cased one by one.
-            parts = {w: (w.rstrip(".,;:!?"), w) for w in new}
-            bare = {w: (stem.lower() if stem.isascii() else stem, w[len(stem) :]) if stem.isalpha() else (w, "") for w, (stem, _) in parts.items()}
-            missing = list({p for pair in bare.values() for p in pair} - self._ids.keys())
-            kept = self._ids
-            self._learn(missing)
-            if kept is not self._ids:  # forgotten meanwhile: this batch's words anew
-                self._learn(list({w for words in split for w in words} - self._ids.keys()))
-            else:
-                for w, (stem, mark) in bare.items():
-                    self._ids[w] = self._ids[stem] + self._ids[mark]
-        get, last = self._ids.__getitem__, np.array([end], "<u4").tobytes()
-        return [b"".join(map(get, words)) + last for words in split]
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+        self._whole, self._bare = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        # Lower-case letters in composed form pass the file's own preparation unchanged.
+        self._bare.normalizer = normalizers.Sequence([])
+        self._bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known words' hashes in order, where each one's ids begin in the pool, and how many they are."""
+        self._known, self._begin, self._count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._pool = np.zeros(0, np.uint32)
+
+    def _encoded(self, words: list[str]) -> list[list[int]]:
+        """Ids of distinct words."""
+        # A run of letters ends where closing punctuation begins, and ASCII capitals are lower-cased one by one.
+        cut = [word.rstrip(".,;:!?") for word in words]
+        stems = [(s.lower() if s.isascii() else s) if s.isalpha() else None for s in cut]
+        marks = [word[len(s) :] for word, s in zip(words, cut)]
+        letters = {*stems} - {None}
+        plain = {s for s in letters if s == s.lower() and is_normalized("NFC", s)}
+        rest = {w for w, s in zip(words, stems) if s is None} | (letters - plain) | {*marks}
+        ids = {}
+        for tokenizer, some in ((self._bare, [*plain]), (self._whole, [*rest])):
+            for at in range(0, len(some), 10_000):
+                part = some[at : at + 10_000]
+                ids.update(zip(part, [e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]))
+        return [ids[w] if s is None else ids[s] + ids[m] if m else ids[s] for w, s, m in zip(words, stems, marks)]
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        # Millions of small lists are made and none in a cycle: collecting garbage meanwhile only costs time.
+        gc.disable()
+        try:
+            ids = self._encoded(words)
+        finally:
+            gc.enable()
+        count = np.fromiter(map(len, ids), np.int64, len(ids))
+        begin = len(self._pool) + np.cumsum(count) - count
+        self._pool = np.concatenate([self._pool, np.fromiter(chain.from_iterable(ids), np.uint32, count.sum())])
+        known = np.concatenate([self._known, hashes])
+        order = np.argsort(known)
+        self._known = known[order]
+        self._begin, self._count = np.concatenate([self._begin, begin])[order], np.concatenate([self._count, count])[order]
+
+    def encode(self, texts: list[str], end: int) -> list[np.ndarray]:
+        """Each text's ids and the end id, as 32-bit numbers."""
+        parts = [text.encode("utf-8", "replace") for text in texts]
+        data = b" " + b" ".join(parts) + b" "
+        buffer = Buffer(data)
+        inside = (buffer.bytes != 32) & (buffer.bytes != 10)
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        start, stop = edges[0::2], edges[1::2]
+        distinct, first, word = np.unique(buffer.hashes(start, stop), return_index=True, return_inverse=True)
+        if len(self._known) > _REMEMBERED:
+            self._forget()
+        new = ~np.isin(distinct, self._known, assume_unique=True)
+        if new.any():
+            self._learn(distinct[new], [data[a:b].decode() for a, b in zip(start[first[new]], stop[first[new]])])
+        at = np.searchsorted(self._known, distinct)
+        begin, count = self._begin[at][word], self._count[at][word]
+        before = np.concatenate([[0], np.cumsum(count)])
+        ids = self._pool[np.repeat(begin - before[:-1], count) + np.arange(before[-1])]
+        cuts = before[np.searchsorted(start, np.cumsum([1] + [len(p) + 1 for p in parts]))]
+        last = np.array([end], np.uint32)
+        return [np.concatenate([ids[a:b], last]) for a, b in zip(cuts[:-1], cuts[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -87,12 +126,12 @@ def tokenise(df: DataFrame, definition: str, key: str = "doc_id", text: str = "t
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(shared.value)
         for rows in batches:
-            for at in range(0, len(rows), 500):
-                some = rows.iloc[at : at + 500]
+            for at in range(0, len(rows), 1_000):
+                some = rows.iloc[at : at + 1_000]
                 out = [
-                    (doc, i // 4, len(ids[i : i + 4 * length]) // 4, ids[i : i + 4 * length], len(ids) // 4)
+                    (doc, i, len(ids[i : i + length]), ids[i : i + length].astype("<u4").tobytes(), len(ids))
                     for doc, ids in zip(some["doc_id"], tokenizer.encode([*some["text"]], end))
-                    for i in range(0, len(ids), 4 * length)
+                    for i in range(0, len(ids), length)
                 ]
                 yield pd.DataFrame(out, columns=["doc_id", "start", "length", "ids", "doc_tokens"])
 
