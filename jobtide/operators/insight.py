@@ -27,8 +27,9 @@ def top_skills_by_day(
     fact: DataFrame, bridge: DataFrame, dim_skill: DataFrame, days: DataFrame, k: int = 5
 ) -> DataFrame:
     """Per insight day: the `k` skills with most postings loaded that day (rank, skill_name, demand)."""
-    rows = posting_skills(fact, bridge, dim_skill, ["load_date"])
-    today = rows.join(days, rows["load_date"] == days["insight_date"]).drop("load_date")
+    # The day's postings first: only they meet the links.
+    loaded = fact.select("job_id", F.col("load_date").alias("insight_date")).join(days, "insight_date")
+    today = posting_skills(loaded, bridge, dim_skill, ["insight_date"])
     counts = today.groupBy("insight_date", "skill_name").agg(F.count(F.lit(1)).alias("demand"))
     return _ranked(counts, [F.col("demand").desc(), F.col("skill_name").asc()], k)
 
@@ -37,9 +38,10 @@ def rising_skills_by_day(
     fact: DataFrame, bridge: DataFrame, dim_skill: DataFrame, days: DataFrame, k: int = 5, min_current: int = 3
 ) -> DataFrame:
     """Per insight day D: skills by % growth of postings in [D-7, D] over [D-14, D-7)."""
-    rows = posting_skills(fact, bridge, dim_skill, ["load_date"])
-    counted_on = F.explode(F.sequence(F.col("load_date"), F.date_add("load_date", 14))).alias("insight_date")
-    spread = rows.select("skill_name", "load_date", counted_on).join(days, "insight_date")
+    # Each day asks for 15 load dates; only postings of those dates meet the links.
+    asked = F.explode(F.sequence(F.date_sub("insight_date", 14), F.col("insight_date"))).alias("load_date")
+    loaded = fact.select("job_id", "load_date").join(days.select("insight_date", asked), "load_date")
+    spread = posting_skills(loaded, bridge, dim_skill, ["load_date", "insight_date"])
     lag = F.datediff("insight_date", "load_date")
     counts = spread.groupBy("insight_date", "skill_name").agg(
         F.count_if(lag <= 7).alias("current_count"), F.count_if(lag > 7).alias("prior_count")

@@ -56,6 +56,13 @@ def type_problems(contract: list[tuple[str, str, bool]] | None = None) -> Column
     return F.array_compact(F.array(*checks))
 
 
+def field_problems(contract: list[tuple[str, str, bool]] | None = None) -> Column:
+    """Missing-field and type problems, one at most per field, in the order of the contract."""
+    contract = contract or config.DQ_CONTRACT
+    each = [F.concat(required_problems([field]), type_problems([field])) for field in contract]
+    return F.concat(*each)
+
+
 def range_flags(low: float = config.SALARY_MIN_BOUND, high: float = config.SALARY_MAX_BOUND) -> dict[str, Column]:
     """Boolean range checks over the JSON-number salary fields (other values pass)."""
     def num(n: str) -> Column:
@@ -105,7 +112,7 @@ def validate(records: DataFrame, as_of: Column, contract: list[tuple[str, str, b
     staged = with_contract_values(records, contract)
     staged = staged.withColumns(
         {
-            "problems": F.concat(required_problems(contract), type_problems(contract), range_problems()),
+            "problems": F.concat(field_problems(contract), range_problems()),
             "fresh": freshness(as_of),
         }
     )

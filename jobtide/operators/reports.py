@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.numbers import cents, cents_rounded, cents_to_amount, median_cents, round_ratio
+from jobtide.session import materialize
 
 
 def posting_skills(fact: DataFrame, bridge: DataFrame, dim_skill: DataFrame, fact_cols: list[str]) -> DataFrame:
@@ -75,9 +76,11 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
 
     Rows are range-partitioned by the sort, numbered within each partition,
     and shifted by the row counts of the partitions before them (a table
-    with one row per partition, broadcast).
+    with one row per partition, broadcast).  The sorted rows are written with
+    their partition's number first: a second computation may cut the ranges
+    elsewhere, and the counts would not fit the rows.
     """
-    ordered = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+    ordered = materialize(df.orderBy(*order).withColumn("_pid", F.spark_partition_id()), "ordered")
     local = ordered.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
@@ -142,7 +145,7 @@ def skill_momentum(trend: DataFrame) -> DataFrame:
         (F.col("posting_count") - F.col("prev_count")).alias("wow_change"),
         F.when(
             F.col("prev_count") != 0,
-            round_ratio((F.col("posting_count") - F.col("prev_count")) * 100, F.col("prev_count"), 1),
+            round_ratio((F.col("posting_count").cast("long") - F.col("prev_count")) * 100, F.col("prev_count"), 1),
         ).alias("wow_pct_change"),
     )
 

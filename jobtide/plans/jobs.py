@@ -16,12 +16,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jobtide import config
+from jobtide.functions.dates import iso_timestamp
 from jobtide.operators import dedup, enrich, metrics, normalise, quality, reports, warehouse
 from jobtide.plans import queries as Q
 from jobtide.session import materialize, run_folder, use_utc, workspace
-from jobtide.sources import lake
+from jobtide.sources import lake, versions
 
 PROCESSED_PARTITIONS = ["year", "month", "day", "batch_key"]
 
@@ -36,6 +38,13 @@ def _write_partitioned(df: DataFrame, path: str, partitions: list[str], mode: st
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def _read_partitioned(spark: SparkSession, path: str) -> DataFrame:
+    """A written zone with its partition columns as text: month `08` stays `08`."""
+    found = spark.read.parquet(path).schema
+    kinds = [T.StructField(f.name, T.StringType() if f.name in PROCESSED_PARTITIONS else f.dataType) for f in found]
+    return spark.read.schema(T.StructType(kinds)).parquet(path)
+
+
 def _date_parts(ts_col) -> list:
     return [
         F.date_format(ts_col, "yyyy").alias("year"),
@@ -58,7 +67,7 @@ def processed_sink(spark: SparkSession, root: str, out: str | None = None) -> Da
     rows = enrich.typed_canonical(recs, ["object_key", "position", "year", "month", "day"])
     rows = rows.withColumnRenamed("object_key", "batch_key")
     _write_partitioned(rows, out, PROCESSED_PARTITIONS)
-    return spark.read.parquet(out).select(*config.CANONICAL_COLUMNS, "batch_key", "position", "year", "month", "day")
+    return _read_partitioned(spark, out).select(*config.CANONICAL_COLUMNS, "batch_key", "position", "year", "month", "day")
 
 
 def features_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -70,13 +79,13 @@ def features_sink(spark: SparkSession, root: str, out: str | None = None) -> Dat
     rows = rows.withColumnRenamed("object_key", "batch_key")
     _write_partitioned(rows, out, PROCESSED_PARTITIONS)
     cols = [*config.CANONICAL_COLUMNS, *config.FEATURE_COLUMNS, "batch_key", "position", "year", "month", "day"]
-    return spark.read.parquet(out).select(*cols)
+    return _read_partitioned(spark, out).select(*cols)
 
 
 def read_feature_partitions(spark: SparkSession, path: str, from_date: dt.date, to_date: dt.date) -> DataFrame:
     """Read a written features zone for a date range; the filter prunes partition folders."""
     key = F.concat_ws("-", "year", "month", "day")
-    return spark.read.parquet(path).filter(
+    return _read_partitioned(spark, path).filter(
         (key >= F.lit(from_date.isoformat())) & (key <= F.lit(to_date.isoformat()))
     )
 
@@ -85,9 +94,10 @@ def raw_landing(spark: SparkSession, root: str, out: str | None = None) -> DataF
     """Wrap fetched records into one envelope per (query, location, run), stored by run date.
 
     The fetched records are stood in by the records of every parseable raw
-    body (byte-identical bodies once).  Each envelope is written as JSON
-    under year=/month=/day=/envelope=<query>_<location>_<HHMMSS>; a run with
-    no records writes nothing.
+    body (byte-identical bodies once).  Each envelope is written as one
+    JSON object under year=/month=/day=/envelope=<query>_<location>_<HHMMSS>_<hash>
+    (the hash keeps names apart that differ in symbols only); a run with no
+    records writes nothing.
     """
     use_utc(spark)
     out = out or os.path.join(run_folder(spark, "raw_landing"), "raw")
@@ -99,7 +109,7 @@ def raw_landing(spark: SparkSession, root: str, out: str | None = None) -> DataF
     grouped = recs.groupBy("query", "location", "ingested_at").agg(
         F.array_sort(F.collect_list(F.struct("object_key", "position", F.to_json("record").alias("r")))).alias("_rs")
     )
-    run = F.to_timestamp("ingested_at")
+    run = iso_timestamp(F.col("ingested_at"))
     envelopes = grouped.select(
         "ingested_at",
         "query",
@@ -108,12 +118,16 @@ def raw_landing(spark: SparkSession, root: str, out: str | None = None) -> DataF
         F.transform("_rs", lambda x: x["r"]).alias("records"),
         *_date_parts(run),
         F.regexp_replace(
-            F.concat_ws("_", "query", "location", F.date_format(run, "HHmmss")), r"[^A-Za-z0-9_-]+", "_"
+            F.concat_ws("_", "query", "location", F.date_format(run, "HHmmss"), F.hex(F.hash("query", "location"))),
+            r"[^A-Za-z0-9_-]+", "_",
         ).alias("envelope"),
     )
-    envelopes.repartition("year", "month", "day", "envelope").write.mode("overwrite").partitionBy(
-        "year", "month", "day", "envelope"
-    ).json(out)
+    # The records are JSON already: they go into the object as they are, not as text inside it.
+    head = F.to_json(F.struct("ingested_at", "query", "location", "count"))
+    body = F.concat(F.expr("left(head, length(head) - 1)"), F.lit(',"records":['), F.array_join("records", ","), F.lit("]}"))
+    places = ["year", "month", "day", "envelope"]
+    written = envelopes.withColumn("head", head).select(body.alias("value"), *places)
+    written.repartition(*places).write.mode("overwrite").partitionBy(*places).text(out)
     return envelopes.drop("envelope")
 
 
@@ -183,11 +197,15 @@ def feature_job(spark: SparkSession, root: str, run_ts: dt.datetime | None = Non
     return spark.read.parquet(out).select(*cols)
 
 
-def load_job(spark: SparkSession, root: str, as_of=None, load_date=None, out: str | None = None) -> DataFrame:
+def load_job(
+    spark: SparkSession, root: str, as_of=None, load_date=None, out: str | None = None, store: str | None = None
+) -> DataFrame:
     """Validate feature batches, quarantine bad rows, gate batches, and upsert the star schema.
 
     All four warehouse tables are written into a new version folder; the
     `_COMMITTED` marker is written last, so readers never see a partial load.
+    With `store`, the load starts from the version published there last (the
+    folder's own tables before the first) and publishes the new one.
     """
     use_utc(spark)
     workspace(spark)
@@ -212,7 +230,9 @@ def load_job(spark: SparkSession, root: str, as_of=None, load_date=None, out: st
         gated.select("object_key", "landed_at", "position", "record"), F.lit(load_date).cast("date")
     ).withColumn("ord", F.struct("landed_at", "object_key", "position"))
     loaded = materialize(loaded, "loaded")
-    t = Q.warehouse_tables(spark, root)
+    given = Q.warehouse_tables(spark, root)
+    star = ("dim_company", "dim_skill", "fact_job_posting", "bridge_job_skill")
+    t = {name: versions.read_current(spark, store, name, given[name]) for name in star}
     created = F.lit(dt.datetime.combine(load_date, dt.time())).cast("timestamp")
     dim_company = warehouse.upsert_dim_company(t["dim_company"], loaded, created)
     dim_skill = warehouse.upsert_dim_skill(t["dim_skill"], loaded, created)
@@ -223,19 +243,40 @@ def load_job(spark: SparkSession, root: str, as_of=None, load_date=None, out: st
     dim_skill = spark.read.parquet(os.path.join(version, "dim_skill"))
     fact = warehouse.upsert_fact(t["fact_job_posting"], loaded, dim_company)
     bridge = warehouse.upsert_bridge(t["bridge_job_skill"], loaded, dim_skill)
-    fact.repartition("load_date").write.mode("overwrite").partitionBy("load_date").parquet(
+    # One load has one date: rebalancing splits it by size where hashing the date would not.
+    fact.hint("rebalance", "load_date").write.mode("overwrite").partitionBy("load_date").parquet(
         os.path.join(version, "fact_job_posting")
     )
     bridge.write.mode("overwrite").parquet(os.path.join(version, "bridge_job_skill"))
     spark.createDataFrame([(dt.datetime.now(dt.timezone.utc).isoformat(),)], "committed_at string").coalesce(
         1
     ).write.mode("overwrite").json(os.path.join(version, "_COMMITTED"))
+    if store is not None:
+        versions.publish(spark, store, version)
     points = metrics.loader_metric_points(report).withColumn("ts", F.current_timestamp())
     points.write.mode("append").parquet(os.path.join(out, "run_metrics"))
     fact = spark.read.parquet(os.path.join(version, "fact_job_posting"))
     return warehouse.with_company_name(fact, dim_company)
 
 
+def star_load(spark: SparkSession, root: str, as_of=None, store: str | None = None) -> DataFrame:
+    """Load the feature batches into the warehouse; per batch: gate verdict, rows loaded and rows rejected.
+
+    The new version of the four tables is published in `store`, by default a
+    new folder under the workspace.
+    """
+    out = run_folder(spark, "star_load")
+    load_job(spark, root, as_of=as_of, out=out, store=store or os.path.join(out, "store"))
+    report = spark.read.parquet(os.path.join(out, "dq_report"))
+    passed = F.col("pass_rate") >= config.PASS_RATE_THRESHOLD
+    return report.select(
+        "object_key",
+        passed.alias("passed"),
+        F.when(passed, F.col("valid")).otherwise(0).cast("int").alias("loaded"),
+        F.col("invalid").cast("int").alias("rejected"),
+    )
+
+
 def export_warehouse_jdbc(version: str, url: str, properties: dict[str, str], mode: str = "overwrite") -> None:
     """Copy a committed warehouse version to a relational database over JDBC.
 
@@ -247,11 +288,11 @@ def export_warehouse_jdbc(version: str, url: str, properties: dict[str, str], mo
         spark.read.parquet(os.path.join(version, name)).write.jdbc(url, name, mode=mode, properties=properties)
 
 
-def report_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def report_refresh(spark: SparkSession, root: str, out: str | None = None, store: str | None = None) -> DataFrame:
     """Rebuild the stored skill-demand and salary-by-level report tables.
 
-    Each table is written to a fresh folder and then becomes current, so a
-    reader never sees a half-written table.
+    Both are written to a fresh folder; with `store` it is then published
+    there, so readers change over to both tables at once.
     """
     use_utc(spark)
     out = out or run_folder(spark, "report_refresh")
@@ -260,6 +301,8 @@ def report_refresh(spark: SparkSession, root: str, out: str | None = None) -> Da
     salary = reports.salary_by_level_daily(t["fact_job_posting"])
     demand.write.mode("overwrite").parquet(os.path.join(out, "skill_demand_daily"))
     salary.write.mode("overwrite").parquet(os.path.join(out, "salary_by_level_daily"))
+    if store is not None:
+        versions.publish(spark, store, out)
     return spark.read.parquet(os.path.join(out, "skill_demand_daily"))
 
 

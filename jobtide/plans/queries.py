@@ -333,18 +333,6 @@ def bridge_job_skill_upsert(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.bridge_names(t["bridge"], t["dim_skill"])
 
 
-def star_load(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Per feature batch: gate verdict, rows loaded and rows rejected."""
-    report = dq_report(spark, root, as_of)
-    passed = F.col("pass_rate") >= config.PASS_RATE_THRESHOLD
-    return report.select(
-        "object_key",
-        passed.alias("passed"),
-        F.when(passed, F.col("valid")).otherwise(0).cast("int").alias("loaded"),
-        F.col("invalid").cast("int").alias("rejected"),
-    )
-
-
 def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
     """Duplicate keys, null keys and orphan references across the warehouse."""
     t = warehouse_tables(spark, root)
@@ -513,6 +501,11 @@ def _days(spark: SparkSession, as_of) -> DataFrame:
     return spark.range(1).select(_date(as_of).alias("insight_date"))
 
 
+def _since(fact: DataFrame, from_date, to_date) -> DataFrame:
+    """Postings that insights of a range of days can count: loaded in it or in the two weeks before."""
+    return fact.filter(F.col("load_date").between(F.date_sub(_date(from_date), 14), _date(to_date)))
+
+
 def insight_top_skills(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The five skills with most postings loaded on the insight day."""
     as_of = as_of or latest_load_date(spark, root)
@@ -525,7 +518,8 @@ def insight_rising_skills(spark: SparkSession, root: str, as_of=None) -> DataFra
     """The five fastest-growing skills against the prior week."""
     as_of = as_of or latest_load_date(spark, root)
     t = warehouse_tables(spark, root)
-    r = insight.rising_skills_by_day(t["fact_job_posting"], t["bridge_job_skill"], t["dim_skill"], _days(spark, as_of))
+    fact = _since(t["fact_job_posting"], as_of, as_of)
+    r = insight.rising_skills_by_day(fact, t["bridge_job_skill"], t["dim_skill"], _days(spark, as_of))
     return r.select("skill_name", "current_count", "prior_count", "pct_change")
 
 
@@ -550,7 +544,7 @@ def insight_payload(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     from jobtide.functions.dates import iso_utc_text
 
     return insight.payload(
-        t["fact_job_posting"],
+        _since(t["fact_job_posting"], as_of, as_of),
         t["bridge_job_skill"],
         t["dim_skill"],
         _days(spark, as_of),
@@ -572,7 +566,7 @@ def insight_rows(spark: SparkSession, root: str, from_date=None, to_date=None) -
         from_date = to_date - dt.timedelta(days=6)
     t = warehouse_tables(spark, root)
     days = spark.range(1).select(F.explode(F.sequence(_date(from_date), _date(to_date))).alias("insight_date"))
-    fact, bridge, dim_skill = t["fact_job_posting"], t["bridge_job_skill"], t["dim_skill"]
+    fact, bridge, dim_skill = _since(t["fact_job_posting"], from_date, to_date), t["bridge_job_skill"], t["dim_skill"]
     return insight.insight_rows(fact, bridge, dim_skill, days, F.current_timestamp())
 
 

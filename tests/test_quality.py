@@ -94,3 +94,15 @@ def test_stale_row_is_kept_with_a_warning(spark):
     stale = {**GOOD, "posted_at": "2020-01-01T00:00:00Z"}
     problems, valid, warned = _problems(spark, [stale])[0]
     assert (problems, valid, warned) == ([], True, True)
+
+
+def test_problems_follow_the_contract_order(spark):
+    # Made up for the test: a wrong type in an early field, a later field missing, then a salary out of bounds.
+    recs = [{"job_id": 17, "company": "Acme", "salary_min": "1", "salary_max": 5}]
+    row = quality.validate(_records(spark, recs), F.lit(AS_OF).cast("timestamp")).first()
+    assert row["problems"] == [
+        "field 'job_id' expected str, got int",
+        "missing required field 'title'",
+        "field 'salary_min' expected float, got str",
+        "salary_max (5) outside plausible bounds",
+    ]
