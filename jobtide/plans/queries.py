@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from jobtide import config
 from jobtide.operators import dedup, enrich, insight, lakequeries, metrics, normalise, quality, reports, warehouse
+from jobtide.operators import upkeep
 from jobtide.session import materialize, scalar, use_utc
 from jobtide.sources import lake
 
@@ -608,3 +609,26 @@ def log_pass_rate_series(spark: SparkSession, root: str) -> DataFrame:
     """Pass rate over time from the loader's structured logs."""
     use_utc(spark)
     return metrics.pass_rate_series(lake.read_table(spark, root, "log_lines"))
+
+
+# ---------------------------------------------------------------- upkeep
+
+
+def company_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Companies stored more than once under names that differ in case or spacing."""
+    return upkeep.name_variants(warehouse_tables(spark, root)["dim_company"])
+
+
+def salary_by_location_level(spark: SparkSession, root: str) -> DataFrame:
+    """Median salary per location and experience level."""
+    return upkeep.salary_by_place(warehouse_tables(spark, root)["fact_job_posting"])
+
+
+def stage_latency_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily median and 99th-percentile duration of each stage."""
+    return upkeep.latency_by_day(_points(spark, root))
+
+
+def feature_quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid feature records per day, source and problem."""
+    return upkeep.problems_by_feed(_validated(spark, root, None))
