@@ -95,6 +95,8 @@ def _place_queries(hasher: Hasher, slices: dict[int, int], tasks: int, probes: i
     """A query once for each task that holds buckets it visits; without probes it visits every vector of the first table."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A frequent bucket's slices lie where its vectors were placed.
+        split = {b: _own_parts(np.full(n, b), np.arange(n), {b: n}, tasks) for b, n in slices.items()}
         for rows in batches:
             out = []
             unit = _unit(rows["vector"]) if len(rows) else []
@@ -107,7 +109,7 @@ def _place_queries(hasher: Hasher, slices: dict[int, int], tasks: int, probes: i
                         out += [(p, None, [], query, own) for p in range(tasks)]
                         continue
                     part = _own_parts(visited[i], np.zeros(1, np.int64), {}, tasks)
-                    more = [(b, (b * 2_654_435_761 % 4_294_967_291 + j) % tasks) for b in set(visited[i].tolist()) & slices.keys() for j in range(slices[b])]
+                    more = [(b, p) for b in set(visited[i].tolist()) & split.keys() for p in split[b]]
                     bucket = np.append(visited[i], [b for b, _ in more]).astype(np.int64)
                     part = np.append(part, [p for _, p in more]).astype(np.int64)
                     order = np.argsort(part, kind="stable")

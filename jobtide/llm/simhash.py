@@ -218,7 +218,10 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
 def keep_first(df: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """`df` without the rows whose group of near-duplicates has a smaller key; of rows with one key, one stays.
 
-    Columns and their order stay.
+    Rows without a key can't be named as anyone's copy and all stay.  Columns
+    and their order stay.
     """
-    first = near_duplicates(df, key, **options).filter(F.col(key) == F.col("component_id")).select(key).distinct()
-    return df.dropDuplicates([key]).join(first, key, "left_semi").select(*df.columns)
+    keyed = df.filter(F.col(key).isNotNull())
+    first = near_duplicates(keyed, key, **options).filter(F.col(key) == F.col("component_id")).select(key).distinct()
+    kept = keyed.dropDuplicates([key]).join(first, key, "left_semi").select(*df.columns)
+    return kept.union(df.filter(F.col(key).isNull()))

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -62,7 +63,8 @@ def test_simhash_groups_match_all_pairs(docs, empty):
         group = {d: min(group[e] for e in prints if (prints[d] ^ prints[e]).bit_count() <= 4) for d in prints}
     got = {r.doc_id: (r.fingerprint % 2**64, r.component_id) for r in simhash.near_duplicates(docs).collect()}
     assert got == {d: (prints[d], group[d]) for d in prints}
-    assert simhash.keep_first(docs).count() == len({*group.values()})
+    unnamed = docs.limit(2).withColumn("doc_id", F.lit(None).cast("long"))
+    assert simhash.keep_first(docs.union(unnamed)).count() == len({*group.values()}) + 2
     assert simhash.near_duplicates(empty).count() == 0
 
 
@@ -195,6 +197,19 @@ def test_nearest_vectors(spark):
     assert nearest.nearest(df.limit(0), df).count() == 0
 
 
+def test_queries_visit_all_slices_of_a_frequent_bucket():
+    rng = np.random.default_rng(4)
+    hasher = nearest.Hasher(8, 1)
+    rows = pd.DataFrame({"id": np.arange(300), "vector": [*(1 + 0.01 * rng.normal(size=(300, 8)))]})
+    own = np.concatenate([p["own_bucket"] for p in nearest._place_vectors(hasher, {}, 1)(iter([rows]))])
+    slices = {int(b): 9 for b, n in zip(*np.unique(own, return_counts=True)) if n > 100}
+    assert slices
+    placed = pd.concat(nearest._place_vectors(hasher, slices, 1_000)(iter([rows])))
+    asked = pd.concat(nearest._place_queries(hasher, slices, 1_000, 700)(iter([rows[:1]])))
+    visited = {(part, b) for part, buckets in zip(asked["part"], asked["buckets"]) for b in buckets}
+    assert {(part, b) for part, b in zip(placed["part"], placed["own_bucket"]) if b in slices} <= visited
+
+
 def test_held_out_accuracy_of_the_trained_models(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     table, labels = (spark.read.parquet(os.path.join(folder, f"{n}.parquet")) for n in ("documents", "labels"))
