@@ -29,6 +29,8 @@ from jobtide.session import materialize
 
 SEQUENCE = 4096
 END_ID = 2
+#: Characters of text tokenised at a time; a longer text is treated whole.
+BLOCK_CHARS = 1 << 20
 #: Words whose ids a worker remembers.
 _REMEMBERED = 1_200_000
 
@@ -72,6 +74,7 @@ class WordTokenizer:
         return [ids[w] if s is None else ids[s] + ids[m] if m else ids[s] for w, s, m in zip(words, stems, marks)]
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Remember new words, given with their hashes in ascending order."""
         # Millions of small lists are made and none in a cycle: collecting garbage meanwhile only costs time.
         gc.disable()
         try:
@@ -81,10 +84,9 @@ class WordTokenizer:
         count = np.fromiter(map(len, ids), np.int64, len(ids))
         begin = len(self._pool) + np.cumsum(count) - count
         self._pool = np.concatenate([self._pool, np.fromiter(chain.from_iterable(ids), np.uint32, count.sum())])
-        known = np.concatenate([self._known, hashes])
-        order = np.argsort(known)
-        self._known = known[order]
-        self._begin, self._count = np.concatenate([self._begin, begin])[order], np.concatenate([self._count, count])[order]
+        at = np.searchsorted(self._known, hashes)
+        self._known = np.insert(self._known, at, hashes)
+        self._begin, self._count = np.insert(self._begin, at, begin), np.insert(self._count, at, count)
 
     def encode(self, texts: list[str], end: int) -> list[np.ndarray]:
         """Each text's ids and the end id, as 32-bit numbers."""
@@ -126,8 +128,8 @@ def tokenise(df: DataFrame, definition: str, key: str = "doc_id", text: str = "t
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(shared.value)
         for rows in batches:
-            for at in range(0, len(rows), 1_000):
-                some = rows.iloc[at : at + 1_000]
+            block = rows["text"].str.len().cumsum() // BLOCK_CHARS
+            for _, some in rows.groupby(block, sort=False):
                 out = [
                     (doc, i, len(ids[i : i + length]), ids[i : i + length].astype("<u4").tobytes(), len(ids))
                     for doc, ids in zip(some["doc_id"], tokenizer.encode([*some["text"]], end))
