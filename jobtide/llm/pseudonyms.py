@@ -25,9 +25,11 @@ PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9])",
     "ip": rf"(?<![0-9])(?<![0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}(?![0-9])(?!\.[0-9])",
     "date": r"(?<![0-9])(?<![0-9][-./])(?:(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-3][0-9]\.[01][0-9]\.(?:19|20)[0-9]{2}"
-    r"|[01][0-9]/[0-3][0-9]/(?:19|20)[0-9]{2})(?![0-9])(?![-./][0-9])",
+    r"|(?:[01][0-9]/[0-3][0-9]|[0-3][0-9]/[01][0-9])/(?:19|20)[0-9]{2})(?![0-9])(?![-./][0-9])",
     "ssn": r"(?<![0-9])(?<![0-9]-)[0-8][0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9])(?!-[0-9])",
-    "phone": r"(?<![0-9+])(?:\+1[ .-]?)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[2-9][0-9]{2}[ .-][0-9]{4}(?![0-9])",
+    # +1 or brackets mark a phone number; without them only a valid area code and exchange tell it from other digits.
+    "phone": r"(?<![0-9+])(?:(?:\+1[ .-]?(?:\([0-9]{3}\)|[0-9]{3})|\([0-9]{3}\))[ .-]?[0-9]{3}[ .-]?"
+    r"|[2-9][0-9]{2}[.-][2-9][0-9]{2}[ .-])[0-9]{4}(?![0-9])",
     "abroad": r"(?<![0-9])\+[2-9][0-9]{0,2}(?:[ .-]?\(?[0-9]{1,5}\)?){2,6}(?![0-9])",
     "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|3[0-9]{3} [0-9]{6} [0-9]{5})(?![0-9])",
 }
@@ -35,6 +37,8 @@ ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 #: Dates repeat their calendar every 28 years between 1901 and 2096; one such cycle has 21 * 487 days.
 CYCLE_DAYS = 21 * 487
+#: Days after the 12th of their month: 221 in a year, 222 in a leap year, 105 * 59 in a cycle.
+LATE_DAYS = 105 * 59
 
 
 def _text(value: str) -> str:
@@ -95,16 +99,24 @@ def _card(m: str, key: str) -> str:
 
 
 def _phone(m: str, key: str) -> str:
-    """Area code, exchange and line permuted together; the country code and the punctuation stay."""
+    """Area code, exchange and line permuted together; the country code and the punctuation stay.
+
+    All ten-digit numbers are covered.  Area codes and exchanges from 200 up
+    are valid and stay so; lower ones stay below 200.
+    """
     d = f"right({_digits(m)}, 10)"
-    value = (
-        f"((cast(substr({d}, 1, 3) as bigint) - 200) * 800 + cast(substr({d}, 4, 3) as bigint) - 200) * 10000"
-        f" + cast(substr({d}, 7, 4) as bigint)"
+    area, exchange = (f"cast(substr({d}, {at}, 3) as bigint)" for at in (1, 4))
+    # Where the area codes (a) and exchanges (e) of the number's own kind begin, and how many there are.
+    kind = (
+        f"named_struct('a', if({area} < 200, 0L, 200L), 'n_a', if({area} < 200, 200L, 800L), "
+        f"'e', if({exchange} < 200, 0L, 200L), 'n_e', if({exchange} < 200, 200L, 800L))"
     )
-    new = permuted(value, "80000L", "80000L", key, "phone")
-    shown = "concat(p div 8000000 + 200, p div 10000 % 800 + 200, lpad(p % 10000, 4, '0'))"
+    value = f"(({area} - v.a) * v.n_e + {exchange} - v.e) * 10000 + cast(substr({d}, 7, 4) as bigint)"
+    new = permuted(value, "v.n_a * 100", "v.n_e * 100", key, "phone")
+    shown = "concat(lpad(p div (v.n_e * 10000) + v.a, 3, '0'), lpad(p div 10000 % v.n_e + v.e, 3, '0'), lpad(p % 10000, 4, '0'))"
+    number = f"element_at(transform(array({kind}), v -> element_at(transform(array({new}), p -> {shown}), 1)), 1)"
     skip = f"if({m} like '+1%', 2, 0)"
-    return f"element_at(transform(transform(array({new}), p -> {shown}), q -> {_relaid(m, 'q', skip)}), 1)"
+    return f"element_at(transform(array({number}), q -> {_relaid(m, 'q', skip)}), 1)"
 
 
 def _abroad(m: str, key: str) -> str:
@@ -138,12 +150,31 @@ def _ssn(m: str, key: str) -> str:
 
 
 def _date(m: str, key: str) -> str:
-    """Permuted within its 28-year cycle, so ages stay plausible; impossible dates stay."""
+    """Permuted within its 28-year cycle, so ages stay plausible; impossible dates stay.
+
+    With slashes the month comes first unless that number is above 12.
+    """
     layout = f"if({m} like '%-%', 'yyyy-MM-dd', if({m} like '%.%', 'dd.MM.yyyy', 'MM/dd/yyyy'))"
     day = f"datediff(cast(try_to_timestamp({m}, {layout}) as date), date'1901-01-01')"
     moved = permuted(f"cast(d % {CYCLE_DAYS} as bigint)", "21L", "487L", key, "date")
     written = f"date_format(date_add(date'1901-01-01', cast(d div {CYCLE_DAYS} * {CYCLE_DAYS} + {moved} as int)), {layout})"
-    return f"element_at(transform(array({day}), d -> if(d between 0 and {7 * CYCLE_DAYS - 1}, {written}, {m})), 1)"
+    usual = f"element_at(transform(array({day}), d -> if(d between 0 and {7 * CYCLE_DAYS - 1}, {written}, {m})), 1)"
+    return f"if({m} like '%/%' and substr({m}, 1, 2) > '12', {_day_first(m, key)}, {usual})"
+
+
+def _day_first(m: str, key: str) -> str:
+    """Dates like 31/12/1999, permuted among the days after the 12th, so that none gets a pseudonym that reads month first."""
+    day = f"cast(try_to_timestamp({m}, 'dd/MM/yyyy') as date)"
+    years = "(year(d) - 1901)"
+    place = f"cast({years} % 28 * 221 + {years} % 28 div 4 + dayofyear(d) - 12 * month(d) - 1 as bigint)"
+    moved = permuted(place, "105L", "59L", key, "day first")
+    # Every fourth year is a leap year: 885 late days in four years.
+    year = f"cast({years} div 28 * 28 + 1901 + p div 885 * 4 + least(p % 885 div 221, 3) as int)"
+    rest = "cast(p % 885 - least(p % 885 div 221, 3) * 221 as int)"
+    month = "size(filter(sequence(1, 12), k -> dayofyear(make_date(n.y, k, 13)) - 12 * k - 1 <= n.r))"
+    written = f"date_format(date_add(make_date(n.y, 1, 1), n.r + 12 * {month}), 'dd/MM/yyyy')"
+    new = f"element_at(transform(transform(array({moved}), p -> named_struct('y', {year}, 'r', {rest})), n -> {written}), 1)"
+    return f"element_at(transform(array({day}), d -> if(year(d) between 1901 and 2096, {new}, {m})), 1)"
 
 
 def _email(m: str, key: str) -> str:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pandas as pd
@@ -94,6 +95,24 @@ def test_pseudonyms_keep_format_validity_and_links(spark, empty):
     assert pseudonyms.pseudonymise(empty, "k").columns == empty.columns
 
 
+def test_pseudonyms_of_every_phone_and_slash_date_form(spark):
+    # Made-up phone numbers and dates.
+    phones = ["+1 (017) 555-7713", "+1 212 555 0147", "+12125550147", "(212) 555-0147", "212-555-0147", "(999)1990000"]
+    kept = ["call 212 now", "2125550147", "31/13/1999", "31/02/1999"]
+    rows = spark.createDataFrame([*enumerate(phones + ["31/12/1999", "12/31/1999"] + kept)], "i long, text string")
+    got = [r.text for r in pseudonyms.pseudonymise(rows, "k").orderBy("i").collect()]
+    for old, new in zip(phones, got):
+        assert new != old and re.sub("[0-9]", "9", new) == re.sub("[0-9]", "9", old)
+        assert old[0] != "+" or new[:2] == "+1"
+    number = [re.sub("[^0-9]", "", x)[-10:] for x in got[:6]]
+    assert number[0][0] in "01" and len({*number[1:5]}) == 1 and number[1][0] not in "01" and number[1][3] not in "01"
+    assert got[6] != "31/12/1999" and got[7] != "12/31/1999" and got[8:] == kept
+
+    days = spark.sql("SELECT date_format(d, 'dd/MM/yyyy') AS text FROM (SELECT explode(sequence(date'1985-01-01', date'2012-12-31')) AS d) WHERE day(d) > 12")
+    moved = {r.text for r in pseudonyms.pseudonymise(days, "k").collect()}
+    assert moved == {r.text for r in days.collect()} and len(moved) == pseudonyms.LATE_DAYS
+
+
 def test_feistel_is_a_permutation(spark):
     days = spark.range(21 * 487).selectExpr(f"{pseudonyms.permuted('id', '21L', '487L', 'k', 'date')} AS v")
     assert tuple(days.agg(F.countDistinct("v"), F.min("v"), F.max("v")).first()) == (21 * 487, 0, 21 * 487 - 1)
