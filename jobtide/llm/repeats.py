@@ -10,7 +10,9 @@ bucket-pointer refinement:
    the stretch, which any equal stretch agrees on.
 2. Each bucket is refined by the identifier of the longer context that the
    suffix stands for.  Within a refined bucket all but the first suffix are
-   repeats, and suffixes alone in their first bucket are done.
+   repeats, and suffixes alone in their first bucket are done.  The identifier
+   is a 64-bit hash: among a million different contexts of one q-gram, the
+   chance that any two share it is about 3 in 100 million.
 3. What is left (equal q-grams in unequal contexts, found where a repeated
    passage begins and ends) is refined once more, stretch by stretch.
 
@@ -39,7 +41,7 @@ _BLOCK = 1 << 20
 _PLACE = (1 << 24) - 1
 
 _PARCEL = "part int, kind int, bucket binary, context binary, doc binary, start binary, count binary"
-_TYPES = {"bucket": np.uint64, "context": np.uint32, "doc": np.int64, "start": np.int64, "count": np.int32}
+_TYPES = {"bucket": np.uint64, "context": np.uint64, "doc": np.int64, "start": np.int64, "count": np.int32}
 #: What a parcel holds: positions to compare, repeats that are settled, and stretches to refine.
 _COMPARE, _GONE, _OPEN = 0, 1, 2
 
@@ -91,7 +93,7 @@ def _anchors(docs: np.ndarray, base: np.ndarray, data: bytes, begin: np.ndarray)
     segment = np.searchsorted(begin, first, side="right") - 1
     return {
         "bucket": gram[anchor[new]],
-        "context": (buffer.hashes(first, first + count - 1 + LENGTH) >> np.uint64(32)).astype(np.uint32),
+        "context": buffer.hashes(first, first + count - 1 + LENGTH),
         "doc": docs[segment],
         "start": first - begin[segment] + base[segment],
         "count": count.astype(np.int32),
@@ -232,7 +234,7 @@ def _refine(compare: int, parts: int):
                     at = np.unique(at)
                     buffer = Buffer(data)
                     h = buffer.hashes(at, at + LENGTH)
-                    found.append({"bucket": h, "context": np.zeros(len(h), np.uint32), "doc": np.full(len(h), doc), "start": at, "count": np.ones(len(h), np.int32)})
+                    found.append({"bucket": h, "context": np.zeros(len(h), np.uint64), "doc": np.full(len(h), doc), "start": at, "count": np.ones(len(h), np.int32)})
             if found:
                 yield _batch(_send(found, compare, parts))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from jobtide.llm import languages, mixing, nearest, packing, pseudonyms, repeats, sharding, simhash, sketches, toxicity
+from jobtide.llm.words import Buffer
 
 DOC = "doc_id long, text string, source string"
 
@@ -51,6 +52,15 @@ def test_repeated_passages_match_a_set_of_seen_stretches(docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_contexts_that_share_half_their_hash_are_not_repeats(spark):
+    gram, one, two = b"xoqaqjbgnyeajbzmjiqcnolsaapbgaba", 45_459, 130_006
+    texts = [gram + b"%068d" % i for i in (one, two)]
+    hashes = [int(Buffer(t).hashes(np.array([0]), np.array([100]))[0]) for t in texts]
+    assert hashes[0] >> 32 == hashes[1] >> 32 and hashes[0] != hashes[1]
+    rows = spark.createDataFrame([(i, t.decode()) for i, t in enumerate([*texts, texts[0]])], "doc_id long, text string")
+    assert [r.n_removed for r in repeats.remove_repeats(rows).orderBy("doc_id").collect()] == [0, 0, 100]
+
+
 def test_simhash_groups_match_all_pairs(docs, empty):
     def plain(text):
         words = (text or "").encode().lower().split()
