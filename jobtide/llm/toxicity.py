@@ -82,7 +82,10 @@ def _logits(model: Toxicity, texts: list[str | None]) -> tuple[np.ndarray, np.nd
     z, lang = np.empty(len(texts), np.float64), np.empty(len(texts), np.int64)
     for at, block in W.blocks(texts):
         ids, start = _word_rows(model.known, model.rows, block)
-        strongest = np.maximum.reduceat(_respond(model.responses, ids), start, axis=0)
+        got = _respond(model.responses, ids)
+        # Filters at a text's last two places would reach into the next text.
+        got[np.concatenate([start[1:] - 2, start[1:] - 1])] = -np.inf
+        strongest = np.maximum.reduceat(got, start, axis=0)
         z[at : at + len(block)] = np.tanh(np.maximum(strongest + model.bias, 0)) @ model.output[:-1] + model.output[-1]
         lang[at : at + len(block)] = np.add.reduceat(model.languages[ids], start, axis=0).argmax(axis=1)
     return z + model.shift, lang

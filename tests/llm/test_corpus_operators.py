@@ -239,6 +239,17 @@ def test_queries_visit_all_slices_of_a_frequent_bucket():
     assert {(part, b) for part, b in zip(placed["part"], placed["own_bucket"]) if b in slices} <= visited
 
 
+def test_a_text_scores_the_same_alone_and_before_a_toxic_one():
+    # Made-up texts; "vile" stands for a toxic word.
+    rnd = random.Random(5)
+    plain = [" ".join(rnd.choices(["sun", "tree", "road", "lamp", "cup"], k=12)) for _ in range(400)]
+    toxic = np.arange(400) % 2
+    model = toxicity.fit([f"vile vile {t}" if bad else t for t, bad in zip(plain, toxic)], toxic, [None] * 400, 0.5)
+    alone = [toxicity.score(model, [t])[0] for t in ("sun tree road", "", "vile cup")]
+    assert alone[0] < 0.5 < alone[2]
+    assert np.allclose(toxicity.score(model, ["sun tree road", "vile cup", "", "vile cup"]), [alone[0], alone[2], alone[1], alone[2]])
+
+
 def test_held_out_accuracy_of_the_trained_models(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     table, labels = (spark.read.parquet(os.path.join(folder, f"{n}.parquet")) for n in ("documents", "labels"))
