@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm import languages, mixing, nearest, packing, pseudonyms, repeats, sharding, simhash, sketches, toxicity
+from jobtide.llm import (
+    languages, mixing, nearest, negatives, packing, pseudonyms, quality, repeats, search, sharding, simhash, sketches, toxicity,
+)
 from jobtide.llm.tables import read_table
 
 #: Key of the pseudonyms.  Whoever publishes a corpus sets their own in this Spark setting.
@@ -106,3 +108,27 @@ def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The reading order of a mix that repeats small sources up to half as often again as the largest."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "source", mixing.word_count().alias("tokens"))
     return mixing.mix_sources(docs, tokens=F.col("tokens"), repeats=MOST_REPEATS)
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How good every document's text is, learned from the labels of three quarters of them."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = quality.learn(docs, read_table(spark, sf_dir, "labels").filter(_part(4) != 2))
+    scored = quality.score_texts(docs.select("doc_id", (_part(4) == 2).alias("held_out"), "text"), model, "score")
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def documents_for_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, by their shared terms."""
+    return search.search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def hard_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth vector and its five nearest of the same label: vectors of other labels that are nearly as near.
+
+    Every seventh vector counts under the label after its own, as a set of
+    mislabelled rows that the mining has to stand.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, sf_dir, "embeddings").withColumn("label", moved)
+    return negatives.hard_negatives(vectors.filter("vec_id % 50 = 0"), vectors)
