@@ -35,10 +35,8 @@ PATTERNS = {
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
-#: Dates repeat their calendar every 28 years between 1901 and 2096; one such cycle has 21 * 487 days.
-CYCLE_DAYS = 21 * 487
-#: Days after the 12th of their month: 221 in a year, 222 in a leap year, 105 * 59 in a cycle.
-LATE_DAYS = 105 * 59
+#: The calendar repeats every 28 years between 1901 and 2096.  Such a cycle has 28 * 144 = 64 * 63 days up to the
+#: 12th of their month, and 105 * 59 later ones: 221 in a year, 222 in a leap year.
 
 
 def _text(value: str) -> str:
@@ -51,8 +49,8 @@ def _digits(m: str) -> str:
 
 
 def _noise(key: str, kind: str, turn: str, value: str) -> str:
-    """A non-negative number below 2^60 that depends on the key, the format, the turn and one half."""
-    return f"cast(conv(substr(sha2(concat_ws('|', {_text(key)}, '{kind}', {turn}, {value}), 256), 1, 15), 16, 10) as bigint)"
+    """A non-negative number below 2^60 that depends on the key (SQL for it), the format, the turn and one half."""
+    return f"cast(conv(substr(sha2(concat_ws('|', {key}, '{kind}', {turn}, {value}), 256), 1, 15), 16, 10) as bigint)"
 
 
 def permuted(value: str, left: str, right: str, key: str, kind: str) -> str:
@@ -150,31 +148,33 @@ def _ssn(m: str, key: str) -> str:
 
 
 def _date(m: str, key: str) -> str:
-    """Permuted within its 28-year cycle, so ages stay plausible; impossible dates stay.
+    """Permuted within its 28-year cycle, so ages stay plausible; impossible dates and those outside 1901 to 2096 stay.
 
-    With slashes the month comes first unless that number is above 12.
+    With slashes the month comes first unless that number is above 12.  Days up
+    to the 12th and later ones are permuted among themselves, so a pseudonym
+    reads the same way as the date it stands for, and equal dates stay equal
+    in every layout.
     """
-    layout = f"if({m} like '%-%', 'yyyy-MM-dd', if({m} like '%.%', 'dd.MM.yyyy', 'MM/dd/yyyy'))"
-    day = f"datediff(cast(try_to_timestamp({m}, {layout}) as date), date'1901-01-01')"
-    moved = permuted(f"cast(d % {CYCLE_DAYS} as bigint)", "21L", "487L", key, "date")
-    written = f"date_format(date_add(date'1901-01-01', cast(d div {CYCLE_DAYS} * {CYCLE_DAYS} + {moved} as int)), {layout})"
-    usual = f"element_at(transform(array({day}), d -> if(d between 0 and {7 * CYCLE_DAYS - 1}, {written}, {m})), 1)"
-    return f"if({m} like '%/%' and substr({m}, 1, 2) > '12', {_day_first(m, key)}, {usual})"
+    slashes = f"if(substr({m}, 1, 2) > '12', 'dd/MM/yyyy', 'MM/dd/yyyy')"
+    layout = f"if({m} like '%-%', 'yyyy-MM-dd', if({m} like '%.%', 'dd.MM.yyyy', {slashes}))"
+    day = f"cast(try_to_timestamp({m}, {layout}) as date)"
+    years = "(year(d) - 1901)"
+    cycle = f"({years} div 28 * 28 + 1901)"
 
+    early = f"cast({years} % 28 * 144 + month(d) * 12 + day(d) - 13 as bigint)"
+    new_early = f"make_date(cast({cycle} + p div 144 as int), cast(p % 144 div 12 + 1 as int), cast(p % 12 + 1 as int))"
+    from_early = f"element_at(transform(array({permuted(early, '64L', '63L', key, 'early date')}), p -> {new_early}), 1)"
 
-def _day_first(m: str, key: str) -> str:
-    """Dates like 31/12/1999, permuted among the days after the 12th, so that none gets a pseudonym that reads month first."""
-    day = f"cast(try_to_timestamp({m}, 'dd/MM/yyyy') as date)"
-    years = "(year(d) - 1901)"
-    place = f"cast({years} % 28 * 221 + {years} % 28 div 4 + dayofyear(d) - 12 * month(d) - 1 as bigint)"
-    moved = permuted(place, "105L", "59L", key, "day first")
+    late = f"cast({years} % 28 * 221 + {years} % 28 div 4 + dayofyear(d) - 12 * month(d) - 1 as bigint)"
     # Every fourth year is a leap year: 885 late days in four years.
-    year = f"cast({years} div 28 * 28 + 1901 + p div 885 * 4 + least(p % 885 div 221, 3) as int)"
+    year = f"cast({cycle} + p div 885 * 4 + least(p % 885 div 221, 3) as int)"
     rest = "cast(p % 885 - least(p % 885 div 221, 3) * 221 as int)"
     month = "size(filter(sequence(1, 12), k -> dayofyear(make_date(n.y, k, 13)) - 12 * k - 1 <= n.r))"
-    written = f"date_format(date_add(make_date(n.y, 1, 1), n.r + 12 * {month}), 'dd/MM/yyyy')"
-    new = f"element_at(transform(transform(array({moved}), p -> named_struct('y', {year}, 'r', {rest})), n -> {written}), 1)"
-    return f"element_at(transform(array({day}), d -> if(year(d) between 1901 and 2096, {new}, {m})), 1)"
+    places = f"transform(array({permuted(late, '105L', '59L', key, 'late date')}), p -> named_struct('y', {year}, 'r', {rest}))"
+    from_late = f"element_at(transform({places}, n -> date_add(make_date(n.y, 1, 1), n.r + 12 * {month})), 1)"
+
+    moved = f"date_format(if(day(d) > 12, {from_late}, {from_early}), {layout})"
+    return f"element_at(transform(array({day}), d -> if(year(d) between 1901 and 2096, {moved}, {m})), 1)"
 
 
 def _email(m: str, key: str) -> str:
@@ -211,19 +211,29 @@ def pseudonym(match: str, key: str) -> str:
 def pseudonymise(df: DataFrame, key: str, text: str = "text", count: str | None = None) -> DataFrame:
     """Replace the personal data in `text`; every other column and every row stays.
 
-    `count` names an extra column with the number of values replaced.  A null
+    Column names are compared as the session compares them.  `count` names an
+    extra column with the number of values replaced; it must be new.  The key
+    never appears in the query's plan.  A null
     text stays null (count 0), an empty one stays empty.  Texts of any length
     are treated whole.  Repeated rows get equal results.
     """
-    found, made = fresh(df, "found", "made")
+    exact = df.sparkSession.conf.get("spark.sql.caseSensitive") == "true"
+    target = [c for c in df.columns if c == text or not exact and c.lower() == text.lower()]
+    if len(target) != 1:
+        raise ValueError(f"the table needs one column {text}")
+    if count is not None and count.lower() in {c.lower() for c in df.columns}:
+        raise ValueError(f"the table already has a column {count}")
+    found, made, secret = fresh(df, "found", "made", "secret")
     source = quoted(text)
     hits = F.expr(f"regexp_extract_all({source}, {_text(ANY)}, 0)")
-    changed = F.expr(f"transform({found}, m -> {pseudonym('m', key)})")
+    changed = F.expr(f"transform({found}, m -> {pseudonym('m', secret)})")
     whole = F.expr(
         f"if(size({found}) > 0, array_join(zip_with(split({source}, {_text(ANY)}, -1), {made}, "
         f"(p, h) -> concat(p, coalesce(h, ''))), ''), {source})"
     )
     replaced: Column = F.expr(f"coalesce(size(filter(zip_with({found}, {made}, (a, b) -> a <> b), x -> x)), 0)")
-    out = df.withColumn(found, hits).withColumn(made, changed)
-    columns = [whole.alias(c) if c == text else F.col(quoted(c)) for c in df.columns]
+    # As a value of a one-row table, the key stays out of plans and so out of event logs.
+    held = df.sparkSession.createDataFrame([(key,)], "secret string").scalar()
+    out = df.withColumn(secret, held).withColumn(found, hits).withColumn(made, changed)
+    columns = [whole.alias(c) if c == target[0] else F.col(quoted(c)) for c in df.columns]
     return out.select(*columns, *([F.greatest(replaced, F.lit(0)).alias(count)] if count else []))

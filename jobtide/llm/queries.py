@@ -12,8 +12,8 @@ from jobtide.llm import (
 )
 from jobtide.llm.tables import read_table
 
-#: Key of the pseudonyms.  Whoever publishes a corpus sets their own in this Spark setting.
-KEY_SETTING = "spark.jobtide.pseudonymKey"
+#: Key of the pseudonyms.  Whoever publishes a corpus sets their own in this Spark setting, whose name Spark redacts.
+KEY_SETTING = "spark.jobtide.pseudonymSecret"
 #: How much more often than the least repeated source any source may be read.
 MOST_REPEATS = 1.5
 SHARDS = 40
