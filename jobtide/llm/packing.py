@@ -16,7 +16,9 @@ import heapq
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
-from unicodedata import is_normalized
+from itertools import count as count_from
+from math import gcd
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pandas as pd
@@ -30,9 +32,9 @@ from jobtide.session import materialize
 SEQUENCE = 4096
 END_ID = 2
 #: Characters of text tokenised at a time; a longer text is treated whole.
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 18
 #: Words whose ids a worker remembers.
-_REMEMBERED = 1_200_000
+_REMEMBERED = 300_000
 
 
 class WordTokenizer:
@@ -61,7 +63,7 @@ class WordTokenizer:
         """Ids of distinct words."""
         # A run of letters ends where closing punctuation begins, and ASCII capitals are lower-cased one by one.
         cut = [word.rstrip(".,;:!?") for word in words]
-        stems = [(s.lower() if s.isascii() else s) if s.isalpha() else None for s in cut]
+        stems = [(s.lower() if s.isascii() else s) if _only_letters(s) else None for s in cut]
         marks = [word[len(s) :] for word, s in zip(words, cut)]
         letters = {*stems} - {None}
         plain = {s for s in letters if s == s.lower() and is_normalized("NFC", s)}
@@ -111,6 +113,11 @@ class WordTokenizer:
         return [np.concatenate([ids[a:b], last]) for a, b in zip(cuts[:-1], cuts[1:])]
 
 
+def _only_letters(word: str) -> bool:
+    """Whether a word is all letters, also after it is composed and lower-cased: a mark would join punctuation behind it."""
+    return word.isalpha() and (word.isascii() or normalize("NFC", word).lower().isalpha())
+
+
 @lru_cache(maxsize=1)
 def _tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
@@ -176,6 +183,10 @@ def pack(pieces: DataFrame, length: int = SEQUENCE) -> DataFrame:
     `pieces` needs doc_id, start and length (1 to `length`); other columns
     are carried along.  Repeated rows get places of their own.  An empty table
     gives an empty result.
+
+    Packs of one pattern lie evenly spread over the numbering, so whoever reads
+    the sequences in order meets long and short documents, and all sources,
+    from start to end.
     """
     if {"sequence_id", "offset"} & {c.lower() for c in pieces.columns}:
         raise ValueError("the table already has a column sequence_id or offset")
@@ -192,6 +203,8 @@ def pack(pieces: DataFrame, length: int = SEQUENCE) -> DataFrame:
     table = np.array(slots or [(0, 0, 0, 0)], np.int64)
     begin = np.cumsum(table[:, 1]) - table[:, 1]  # places before each slot, over all lengths
     before = {own: int(begin[np.searchsorted(table[:, 0], own)]) for own in histogram}
+    # Steps of this length through all sequences reach each one exactly once.
+    step = next(s for s in count_from(min(sequence, 1 << 20) * 5 // 8 + 1) if gcd(s, max(sequence, 1)) == 1)
     shared = pieces.sparkSession.sparkContext.broadcast((table, begin, before))
 
     @F.pandas_udf("sequence_id long, offset long")
@@ -199,7 +212,7 @@ def pack(pieces: DataFrame, length: int = SEQUENCE) -> DataFrame:
         table, begin, before = shared.value
         place = own.map(before).to_numpy(np.int64) + rank.to_numpy()
         slot = np.searchsorted(begin, place, side="right") - 1
-        return pd.DataFrame({"sequence_id": table[slot, 2] + place - begin[slot], "offset": table[slot, 3]})
+        return pd.DataFrame({"sequence_id": (table[slot, 2] + place - begin[slot]) * step % sequence, "offset": table[slot, 3]})
 
     rank, at = fresh(pieces, "rank", "at")
     ranked = numbered(pieces, "length", ["doc_id", "start"], rank, sum(histogram.values()))

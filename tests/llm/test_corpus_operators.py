@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -120,11 +121,37 @@ def test_pseudonyms_of_every_phone_and_slash_date_form(spark):
 
     days = spark.sql("SELECT date_format(d, 'dd/MM/yyyy') AS text FROM (SELECT explode(sequence(date'1985-01-01', date'2012-12-31')) AS d) WHERE day(d) > 12")
     moved = {r.text for r in pseudonyms.pseudonymise(days, "k").collect()}
-    assert moved == {r.text for r in days.collect()} and len(moved) == pseudonyms.LATE_DAYS
+    assert moved == {r.text for r in days.collect()} and len(moved) == 105 * 59
+
+
+def test_equal_dates_get_equal_pseudonyms_in_every_layout(spark):
+    # Made-up dates; the first and last are the same day in three and four layouts.
+    texts = ["1999-12-31", "31.12.1999", "31/12/1999", "12/31/1999", "2004-03-05", "05.03.2004", "03/05/2004"]
+    rows = spark.createDataFrame([*enumerate(texts)], "i long, text string")
+    got = [r.text for r in pseudonyms.pseudonymise(rows, "k").orderBy("i").collect()]
+    layouts = ["%Y-%m-%d", "%d.%m.%Y", "%d/%m/%Y", "%m/%d/%Y", "%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y"]
+    days = [datetime.strptime(t, f) for t, f in zip(got, layouts)]
+    assert len({*days[:4]}) == len({*days[4:]}) == 1 and days[0] != datetime(1999, 12, 31) and days[4] != datetime(2004, 3, 5)
+    early = spark.sql("SELECT date_format(d, 'yyyy-MM-dd') AS text FROM (SELECT explode(sequence(date'1985-01-01', date'2012-12-31')) AS d) WHERE day(d) <= 12")
+    assert {r.text for r in pseudonyms.pseudonymise(early, "k").collect()} == {r.text for r in early.collect()}
+
+
+def test_pseudonyms_find_their_column_and_hide_their_key(spark):
+    # Made-up address.
+    rows = spark.createDataFrame([("at 10.0.0.7", 1)], "Text string, n int")
+    changed = pseudonyms.pseudonymise(rows, "hidden-key", text="text", count="replaced")
+    assert changed.columns == ["Text", "n", "replaced"]
+    assert changed.first().Text != "at 10.0.0.7" and changed.first().replaced == 1
+    plan = changed._jdf.queryExecution().toString() + changed._jdf.queryExecution().debug().codegenToSeq().toString()
+    assert "hidden" not in plan
+    with pytest.raises(ValueError):
+        pseudonyms.pseudonymise(rows, "k", count="N")
+    with pytest.raises(ValueError):
+        pseudonyms.pseudonymise(rows, "k", text="body")
 
 
 def test_feistel_is_a_permutation(spark):
-    days = spark.range(21 * 487).selectExpr(f"{pseudonyms.permuted('id', '21L', '487L', 'k', 'date')} AS v")
+    days = spark.range(21 * 487).selectExpr(pseudonyms.permuted("id", "21L", "487L", "'k'", "date") + " AS v")
     assert tuple(days.agg(F.countDistinct("v"), F.min("v"), F.max("v")).first()) == (21 * 487, 0, 21 * 487 - 1)
 
 
@@ -150,6 +177,23 @@ def test_packing_keeps_every_token_once(docs, empty):
             at += length
         assert at <= 256
     assert packing.pack(packing.tokenise(empty, definition)).count() == 0
+    # Letters that gain a mark when composed or lower-cased, before punctuation.
+    odd = ["ALİ. ALİ", "क़! क़", "Éa, é", "ǅ; ﬁ."]
+    for text, ids in zip(odd, packing.WordTokenizer(definition).encode(odd, 2)):
+        assert [*ids] == tokenizer.encode(text, add_special_tokens=False).ids + [2]
+
+
+def test_packs_are_full_and_mixed(spark):
+    rng = np.random.default_rng(6)
+    lengths = np.minimum(rng.lognormal(5, 1.2, 5000).astype(int) + 1, 4096)
+    rows = spark.createDataFrame([(i, 0, int(n)) for i, n in enumerate(lengths)], "doc_id long, start long, length long")
+    placed = packing.pack(rows).toPandas()
+    sequences = placed["sequence_id"].nunique()
+    assert placed["sequence_id"].max() == sequences - 1
+    assert sequences <= -(-lengths.sum() // 4096) * 1.05
+    # The longest documents don't all come first or last.
+    at = placed.loc[placed["length"] > 2000, "sequence_id"] / sequences
+    assert np.histogram(at, 4, (0, 1))[0].min() > len(at) / 8
 
 
 def test_sketches_follow_edits_and_merge(docs, empty):
