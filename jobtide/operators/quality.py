@@ -137,6 +137,11 @@ def batch_report(objects: DataFrame, validated: DataFrame, sample: int = config.
         .cast("int")
         .alias("total"),
     )
+    return report_of(totals, validated, sample)
+
+
+def report_of(totals: DataFrame, validated: DataFrame, sample: int = config.DQ_REPORT_SAMPLE) -> DataFrame:
+    """The report of batches whose sizes are known: `totals` has one row (object_key, total) for each."""
     err = F.struct(F.col("position").alias("index"), F.col("job_id"), F.col("problems"))
     warn = F.struct(F.col("position").alias("index"), F.col("job_id"))
     stats = validated.groupBy("object_key").agg(
