@@ -148,3 +148,10 @@ ALARM_DURATION_P99_MS = 170_000.0
 ALARM_DURATION_PERIODS = 3
 ALARM_PASS_RATE_WINDOW = "1 hour"
 ALARM_PASS_RATE = 0.8
+
+# Stages that report run metrics, and how old the newest load may be on a day that meets its goals.
+STAGES: list[str] = ["ingestor", "transformer", "feature_extractor", "loader", "insights"]
+SLO_DATA_AGE_DAYS = 1
+
+# Skills that a learning path starts from unless others are given.
+KNOWN_SKILLS: list[str] = ["python", "sql"]

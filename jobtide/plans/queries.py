@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from jobtide import config
 from jobtide.operators import dedup, enrich, insight, lakequeries, metrics, normalise, quality, reports, warehouse
-from jobtide.operators import upkeep
+from jobtide.operators import advice, upkeep
 from jobtide.session import materialize, scalar, use_utc
 from jobtide.sources import lake
 
@@ -632,3 +632,30 @@ def stage_latency_trend(spark: SparkSession, root: str) -> DataFrame:
 def feature_quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     """Invalid feature records per day, source and problem."""
     return upkeep.problems_by_feed(_validated(spark, root, None))
+
+
+# ---------------------------------------------------------------- on call, and advice
+
+
+def alarm_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """All alarms as incidents with a start, an end and a worst value."""
+    use_utc(spark)
+    return metrics.alarm_incidents(metrics.clean_points(lake.read_table(spark, root, "run_metrics")))
+
+
+def daily_slo_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: whether data was fresh and complete and all stages were green."""
+    use_utc(spark)
+    return metrics.daily_slo_report(lake.read_table(spark, root, "run_metrics"), lake.read_table(spark, root, "fact_job_posting"))
+
+
+def learning_path(spark: SparkSession, root: str, known: list[str] | None = None) -> DataFrame:
+    """In which order to learn further skills, so that each opens the most additional postings."""
+    t = warehouse_tables(spark, root)
+    return advice.learning_path(t["fact_job_posting"], t["bridge_job_skill"], t["dim_skill"], known)
+
+
+def salary_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Every posting's likely pay, learned from the postings that state theirs."""
+    t = warehouse_tables(spark, root)
+    return advice.salary_estimates(t["fact_job_posting"], t["bridge_job_skill"], t["dim_skill"])
