@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from jobtide import config
 from jobtide.functions.dates import iso_timestamp
-from jobtide.operators import dedup, enrich, metrics, normalise, quality, reports, warehouse
+from jobtide.operators import dedup, enrich, metrics, normalise, quality, ranges, reports, warehouse
 from jobtide.plans import queries as Q
 from jobtide.session import materialize, run_folder, use_utc, workspace
 from jobtide.sources import lake, versions
@@ -212,9 +212,8 @@ def load_job(
     as_of = as_of or Q.latest_landing(spark, root, "feature_envelopes")
     load_date = load_date or as_of.date()
     out = out or run_folder(spark, "load_job")
-    objs = lake.zone_objects(spark, root, "features")
-    validated = materialize(quality.validate(enrich.curated_records(objs), F.lit(as_of).cast("timestamp")), "validated")
-    report = materialize(quality.batch_report(objs, validated), "report")
+    validated, report = Q.checked_features(spark, root, as_of)
+    report = materialize(report, "report")
     report.write.mode("overwrite").parquet(os.path.join(out, "dq_report"))
     validated.filter(~F.col("valid")).select(
         "object_key", "position", "job_id", "problems", F.to_json("record").alias("record")
@@ -341,3 +340,25 @@ def insight_job(spark: SparkSession, root: str, as_of=None, out: str | None = No
     ).write.mode("append").parquet(os.path.join(out, "run_metrics"))
     return result
 
+
+def refresh_market_summaries(fact: DataFrame, table: str, days: DataFrame | None = None) -> DataFrame:
+    """Store the summaries that `ranges.market_ranges` reads; with `days` (load_date), replace only those.
+
+    After a load, pass `ranges.changed_days(before, after)`: a posting that has
+    moved to another date then leaves its old one.
+    """
+    _write_partitioned(ranges.daily_summaries(fact, days), table, ["load_date"])
+    return fact.sparkSession.read.parquet(table)
+
+
+def market_ranges(spark: SparkSession, root: str, spans: list[tuple[dt.date, dt.date]] | None = None, table: str | None = None) -> DataFrame:
+    """Median pay and hiring companies per level for ranges of load dates, by default those of 7, 30 and 90 days.
+
+    The summaries are stored in `table` (by default a new folder under the
+    workspace), and every range is answered from them alone.
+    """
+    use_utc(spark)
+    table = table or os.path.join(run_folder(spark, "market_ranges"), "daily_summaries")
+    stored = refresh_market_summaries(lake.read_table(spark, root, "fact_job_posting"), table)
+    asked = ranges.usual_ranges(stored) if spans is None else spark.createDataFrame(spans, "first_day date, last_day date")
+    return ranges.market_ranges(stored, asked)

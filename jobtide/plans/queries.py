@@ -257,19 +257,24 @@ def dq_split(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -
     return _validated(spark, root, as_of).select("object_key", "position", "job_id", "problems", "valid", "warned")
 
 
+def checked_features(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """All validated feature records, and the report on their batches; the zone is parsed once for both."""
+    use_utc(spark)
+    as_of = as_of or latest_landing(spark, root, "feature_envelopes")
+    objs = materialize(lake.zone_objects(spark, root, "features"), "objects")
+    validated = materialize(quality.validate(enrich.curated_records(objs), _ts(as_of)), "validated")
+    return validated, quality.batch_report(objs, validated)
+
+
 def dq_report(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Validation summary per feature batch."""
-    use_utc(spark)
-    objs = lake.zone_objects(spark, root, "features")
-    return quality.batch_report(objs, _validated(spark, root, as_of))
+    return checked_features(spark, root, as_of)[1]
 
 
 def dq_gate(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Valid records of batches whose pass rate reaches the threshold."""
-    report = dq_report(spark, root, as_of)
-    return quality.gated_records(_validated(spark, root, as_of), quality.gate(report)).select(
-        "object_key", "position", "job_id"
-    )
+    validated, report = checked_features(spark, root, as_of)
+    return quality.gated_records(validated, quality.gate(report)).select("object_key", "position", "job_id")
 
 
 def load_run_metrics(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -284,8 +289,7 @@ def loaded_rows(spark: SparkSession, root: str, as_of=None, load_date=None) -> D
     """Gated feature records shaped as fact rows, with the load order `ord`."""
     as_of = as_of or latest_landing(spark, root, "feature_envelopes")
     load_date = load_date or as_of.date()
-    validated = _validated(spark, root, as_of)
-    report = quality.batch_report(lake.zone_objects(spark, root, "features"), validated)
+    validated, report = checked_features(spark, root, as_of)
     gated = quality.gated_records(validated, quality.gate(report))
     rows = warehouse.fact_projection(gated.select("object_key", "landed_at", "position", "record"), _date(load_date))
     return rows.withColumn("ord", F.struct("landed_at", "object_key", "position"))
