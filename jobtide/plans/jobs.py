@@ -287,21 +287,28 @@ def export_warehouse_jdbc(version: str, url: str, properties: dict[str, str], mo
         spark.read.parquet(os.path.join(version, name)).write.jdbc(url, name, mode=mode, properties=properties)
 
 
+def _write_reports(tables: dict[str, DataFrame], folder: str) -> None:
+    fact = tables["fact_job_posting"]
+    demand = reports.skill_demand_daily(fact, tables["bridge_job_skill"], tables["dim_skill"])
+    demand.write.mode("overwrite").parquet(os.path.join(folder, "skill_demand_daily"))
+    reports.salary_by_level_daily(fact).write.mode("overwrite").parquet(os.path.join(folder, "salary_by_level_daily"))
+
+
+def report_store(spark: SparkSession) -> str:
+    """Where report tables are published unless a job is told otherwise."""
+    return os.path.join(workspace(spark), "jobtide", "tables", "reports")
+
+
 def report_refresh(spark: SparkSession, root: str, out: str | None = None, store: str | None = None) -> DataFrame:
     """Rebuild the stored skill-demand and salary-by-level report tables.
 
-    Both are written to a fresh folder; with `store` it is then published
-    there, so readers change over to both tables at once.
+    Both are written to a fresh folder, which then takes the place of the one
+    published in `store` before: readers change over to both tables at once.
     """
     use_utc(spark)
     out = out or run_folder(spark, "report_refresh")
-    t = Q.warehouse_tables(spark, root)
-    demand = reports.skill_demand_daily(t["fact_job_posting"], t["bridge_job_skill"], t["dim_skill"])
-    salary = reports.salary_by_level_daily(t["fact_job_posting"])
-    demand.write.mode("overwrite").parquet(os.path.join(out, "skill_demand_daily"))
-    salary.write.mode("overwrite").parquet(os.path.join(out, "salary_by_level_daily"))
-    if store is not None:
-        versions.publish(spark, store, out)
+    _write_reports(Q.warehouse_tables(spark, root), out)
+    versions.publish(spark, store or report_store(spark), out)
     return spark.read.parquet(os.path.join(out, "skill_demand_daily"))
 
 
@@ -319,18 +326,24 @@ def daily_insight_upsert(
     )
 
 
-def insight_job(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
-    """The day's insight: refresh the report tables and weekly snapshot, then upsert the day's row."""
+def insight_job(spark: SparkSession, root: str, as_of=None, out: str | None = None, store: str | None = None) -> DataFrame:
+    """The day's insight: refresh the report tables and weekly snapshot, then upsert the day's row.
+
+    The three tables are published together in `store`, by default a new
+    folder.  Given the same store, a later run goes on from the weekly
+    snapshots and the insight rows of the ones before.
+    """
     use_utc(spark)
     as_of = as_of or Q.latest_load_date(spark, root)
     out = out or run_folder(spark, "insight_job")
-    report_refresh(spark, root, out=os.path.join(out, "reports"))
-    t = Q.warehouse_tables(spark, root)
-    snapshot = reports.skill_weekly_snapshot(
-        t["fact_job_posting"], t["bridge_job_skill"], t["dim_skill"], t["trend_skill_weekly"], F.lit(as_of).cast("date")
-    )
-    snapshot.write.mode("overwrite").parquet(os.path.join(out, "trend_skill_weekly"))
-    result = daily_insight_upsert(spark, root, as_of, as_of, table=os.path.join(out, "daily_insight"))
+    store = store or os.path.join(out, "store")
+    t, tables = Q.warehouse_tables(spark, root), os.path.join(out, "reports")
+    _write_reports(t, tables)
+    weeks = versions.read_current(spark, store, "trend_skill_weekly", t["trend_skill_weekly"])
+    snapshot = reports.skill_weekly_snapshot(t["fact_job_posting"], t["bridge_job_skill"], t["dim_skill"], weeks, F.lit(as_of).cast("date"))
+    snapshot.write.mode("overwrite").parquet(os.path.join(tables, "trend_skill_weekly"))
+    versions.publish(spark, store, tables)
+    result = daily_insight_upsert(spark, root, as_of, as_of, table=os.path.join(store, "daily_insight"))
     spark.range(1).select(
         F.current_timestamp().alias("ts"),
         F.lit("insights").alias("stage"),

@@ -1,12 +1,19 @@
 """Stage jobs: idempotent reruns, per-object partition replacement, one insight row per day."""
 
+import datetime as dt
 import os
 import uuid
 
 from pyspark.sql import functions as F
 
 from jobtide.plans import jobs
+from jobtide.plans import queries as Q
 from jobtide.session import workspace
+from jobtide.sources import versions
+
+
+def _sorted(df):
+    return sorted(map(tuple, df.collect()), key=str)
 
 
 def _folder(spark, name):
@@ -37,6 +44,29 @@ def test_insight_rerun_keeps_one_row_per_day(spark, small):
     assert stored.count() == stored.select("insight_date").distinct().count() == again.count()
 
 
+def test_refreshed_reports_replace_the_published_ones(spark, data_root):
+    store = _folder(spark, "reports")
+    for scale in ("sf0.001", "odd"):
+        root = os.path.join(data_root, scale)
+        returned = _sorted(jobs.report_refresh(spark, root, store=store))
+        now = versions.current(spark, store)
+        assert _sorted(spark.read.parquet(os.path.join(now, "skill_demand_daily"))) == returned == _sorted(Q.skill_demand_daily(spark, root))
+        assert _sorted(spark.read.parquet(os.path.join(now, "salary_by_level_daily"))) == _sorted(Q.salary_by_level_daily(spark, root))
+
+
+def test_insights_go_on_from_the_run_before(spark, small):
+    store, day = _folder(spark, "insights"), Q.latest_load_date(spark, small)
+    for back in (8, 0, 0):
+        got = jobs.insight_job(spark, small, as_of=day - dt.timedelta(days=back), store=store).collect()
+        assert [r.insight_date for r in got] == [day - dt.timedelta(days=back)]
+    assert spark.read.parquet(os.path.join(store, "daily_insight")).count() == 2
+    weeks = spark.read.parquet(os.path.join(versions.current(spark, store), "trend_skill_weekly"))
+    for back in (8, 0):
+        want = Q.skill_weekly_snapshot(spark, small, as_of=day - dt.timedelta(days=back))
+        monday = day - dt.timedelta(days=back + (day - dt.timedelta(days=back)).weekday())
+        assert _sorted(weeks.filter(F.col("week_start") == monday)) == _sorted(want.filter(F.col("week_start") == monday))
+
+
 def test_load_job_is_idempotent(spark, small):
     once = jobs.load_job(spark, small, out=_folder(spark, "load1"))
     twice = jobs.load_job(spark, small, out=_folder(spark, "load2"))
