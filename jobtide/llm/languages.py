@@ -14,7 +14,6 @@ language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,7 +33,6 @@ SAMPLE_PER_LANGUAGE = 500
 STRETCH = 40
 UNKNOWN = "und"
 
-_ANY_LETTER = re.compile(r"[^\W\d_]")
 _AFFIXES = 5
 
 
@@ -77,8 +75,8 @@ def _emissions(weights: np.ndarray, whole: np.ndarray, tri: np.ndarray, at: np.n
     return weights[whole].sum(axis=1) + np.add.reduceat(weights[tri], at, axis=0)
 
 
-def marginals(emissions: np.ndarray, first: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Probability of each language for each word, by forward-backward over all sequences at once.
+def _messages(emissions: np.ndarray, first: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Emission weights, and what each word learns from the words up to it and from those after it, each in proportion.
 
     `first` holds each sequence's first word and the end.  Sequences are
     ordered by length, so step t works on just those that have a word t.
@@ -104,10 +102,26 @@ def marginals(emissions: np.ndarray, first: np.ndarray, transitions: np.ndarray)
         state = (state * e[begin[:m] + t]) @ move.T
         state /= state.sum(axis=1, keepdims=True)
         back[begin[:m] + t - 1] = state
+    return e, forward, back
+
+
+def marginals(emissions: np.ndarray, first: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Probability of each language for each word, by forward-backward over all sequences at once."""
+    _, forward, back = _messages(emissions, first, transitions)
     both = forward * back
     return both / both.sum(axis=1, keepdims=True)
 
 
+def pair_marginals(emissions: np.ndarray, first: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words that follow another in their sequence, and each one's joint probabilities with the word before it."""
+    e, forward, back = _messages(emissions, first, transitions)
+    inner = np.ones(len(e), bool)
+    inner[first[:-1][first[:-1] < len(e)]] = False
+    after = np.flatnonzero(inner)
+    pair = forward[after - 1][:, :, None] * np.exp(transitions - transitions.max())[None] * (e[after] * back[after])[:, None, :]
+    return after, pair / pair.sum(axis=(1, 2), keepdims=True)
+
+
 def fit(texts: list[str], lang: list[str], seed: int = 5, epochs: int = 3) -> LanguageField:
     """Train on whole texts of one known language each.
 
@@ -136,7 +150,9 @@ def fit(texts: list[str], lang: list[str], seed: int = 5, epochs: int = 3) -> La
         whole, tri, at, first = _features(parts)
         label = np.repeat(truth, np.diff(first))
         joined = first[::3]
-        p = marginals(_emissions(field.weights, whole, tri, at), joined, field.transitions)
+        emissions = _emissions(field.weights, whole, tri, at)
+        p = marginals(emissions, joined, field.transitions)
+        after, pair = pair_marginals(emissions, joined, field.transitions)
         n = len(label)
         off = p.copy()
         off[np.arange(n), label] -= 1
@@ -145,12 +161,8 @@ def fit(texts: list[str], lang: list[str], seed: int = 5, epochs: int = 3) -> La
             g = np.bincount(whole.ravel(), np.repeat(off[:, c], _AFFIXES), FEATURES) + np.bincount(tri, off[word_of, c], FEATURES)
             squares[:, c] += (g := g / 256) ** 2
             field.weights[:, c] -= 0.1 * g / np.sqrt(squares[:, c])
-        # Transitions: expected minus seen, with neighbours' marginals standing in for the joint ones.
-        inner = np.ones(n, bool)
-        inner[joined[:-1][joined[:-1] < n]] = False
-        after = np.flatnonzero(inner)
-        pair = p[after - 1][:, :, None] * np.exp(field.transitions)[None] * p[after][:, None, :]
-        g = (pair / pair.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+        # Transitions: expected minus seen.
+        g = pair.sum(axis=0)
         np.subtract.at(g, (label[after - 1], label[after]), 1)
         g /= 256
         moved += g**2
@@ -185,7 +197,7 @@ def predict(field: LanguageField, texts: list[str | None]) -> tuple[list[str], n
         p = marginals(np.concatenate(emissions), first, field.transitions)
         total = np.concatenate([np.zeros((1, p.shape[1])), np.cumsum(p, axis=0, dtype=np.float64)])
         share = (total[first[1:]] - total[first[:-1]]) / np.maximum(np.diff(first), 1)[:, None]
-    lettered = np.array([bool(text and _ANY_LETTER.search(text)) for text in texts], bool)
+    lettered = np.array([any(map(str.isalpha, text or "")) for text in texts], bool)
     names = np.array(field.languages, object)[share.argmax(axis=1)]
     return [*np.where(lettered, names, UNKNOWN)], np.where(lettered, np.clip(share.max(axis=1), 0, 1), 0.0)
 

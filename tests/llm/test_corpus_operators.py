@@ -4,6 +4,7 @@ import os
 import random
 import re
 from datetime import datetime
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -294,6 +295,41 @@ def test_a_text_scores_the_same_alone_and_before_a_toxic_one():
     assert np.allclose(toxicity.score(model, ["sun tree road", "vile cup", "", "vile cup"]), [alone[0], alone[2], alone[1], alone[2]])
 
 
+def test_forward_backward_matches_all_labellings():
+    rng = np.random.default_rng(2)
+    emissions, transitions = rng.normal(0, 2, (10, 3)), rng.normal(0, 2, (3, 3))
+    first = np.array([0, 5, 5, 6, 10])
+    single, joint = np.zeros((10, 3)), np.zeros((10, 3, 3))
+    for a, b in zip(first[:-1], first[1:]):
+        for labels in product(range(3), repeat=b - a):
+            weight = np.exp(sum(emissions[a + i, x] for i, x in enumerate(labels)) + sum(transitions[x, y] for x, y in zip(labels, labels[1:])))
+            for i, x in enumerate(labels):
+                single[a + i, x] += weight
+                if i:
+                    joint[a + i, labels[i - 1], x] += weight
+    assert np.allclose(languages.marginals(emissions, first, transitions), single / single.sum(axis=1, keepdims=True))
+    after, pair = languages.pair_marginals(emissions, first, transitions)
+    assert [*after] == [1, 2, 3, 4, 7, 8, 9]
+    assert np.allclose(pair, joint[after] / joint[after].sum(axis=(1, 2), keepdims=True))
+
+
+def test_languages_of_words_in_mixed_text():
+    # Made-up languages that share half of their letters.
+    rnd = random.Random(4)
+    speak = lambda letters, n: " ".join("".join(rnd.choices(letters, k=rnd.randint(2, 8))) for _ in range(n))
+    alphabets = {"one": "abcdefgh", "two": "efghijkl"}
+    rows = [(speak(alphabets[name], 60), name) for name in alphabets for _ in range(150)]
+    field = languages.fit([t for t, _ in rows], [name for _, name in rows])
+    right = total = 0
+    for _ in range(40):
+        parts = [(name, speak(alphabets[name], 12)) for name in ("one", "two", "one")]
+        want = [name for name, part in parts for _ in part.split()]
+        got = [name for _, name, _ in languages.label_words(field, " ".join(part for _, part in parts))]
+        right, total = right + sum(a == b for a, b in zip(got, want)), total + len(want)
+    assert right / total > 0.95
+    assert languages.predict(field, ["² ½ ٣ _", "abc"])[0] == ["und", "one"]
+
+
 def test_held_out_accuracy_of_the_trained_models(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     table, labels = (spark.read.parquet(os.path.join(folder, f"{n}.parquet")) for n in ("documents", "labels"))
