@@ -178,21 +178,22 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, key: str = "vec_
 
     Ranks start at 1; equal scores rank by smaller id.  Every vector is
     indexed.  Null and zero vectors and those with a null or non-finite
-    component take no part, nor do vectors of another length than the first
-    query's.  A query that finds fewer than `k` in its buckets is compared
+    component take no part, nor do vectors of another length than most
+    queries'.  A query that finds fewer than `k` in its buckets is compared
     with all vectors.  Repeated ids are kept as one candidate each.
     """
     spark = vectors.sparkSession
     asked, rows = _usable(queries, key, vector).dropDuplicates(["id"]), _usable(vectors, key, vector)
-    first = asked.select(F.size("vector")).first()
-    if first is None:
+    usual = asked.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    if usual is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    fits = F.size("vector") == first[0]
+    fits = F.size("vector") == usual.n
     asked = asked.filter(fits)
     # Of equal vectors only the k+1 smallest ids can be among a query's k nearest.
     copies = Window.partitionBy("vector").orderBy("id")
-    rows = materialize(rows.filter(fits).withColumn("n", F.row_number().over(copies)).filter(F.col("n") <= k + 1).drop("n"), "vectors")
-    hasher = Hasher(first[0], seed)
+    few = rows.filter(fits).withColumn("n", F.dense_rank().over(copies)).filter(F.col("n") <= k + 1).drop("n")
+    rows = materialize(few.dropDuplicates(["id", "vector"]), "vectors")
+    hasher = Hasher(usual.n, seed)
     tasks = task_count(spark, rows.count() * TABLES, 50_000)
     # The steps' width bounds the number of buckets, whatever the number of vectors; only frequent ones come here.
     placed = rows.mapInPandas(_place_vectors(hasher, {}, tasks), _ROW)

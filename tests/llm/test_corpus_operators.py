@@ -271,6 +271,14 @@ def test_nearest_vectors(spark):
     assert nearest.nearest(df.limit(0), df).count() == 0
 
 
+def test_nearest_among_repeated_rows_and_malformed_queries(spark):
+    rng = np.random.default_rng(5)
+    vectors = [rng.normal(size=8).tolist()] * 6 + rng.normal(size=(30, 8)).tolist()
+    df = spark.createDataFrame([(0, [1.0])] + [*enumerate(vectors, 1)] * 5, "vec_id long, embedding array<double>")
+    found = nearest.nearest(df.filter("vec_id < 3"), df).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in found] == [(1, i) for i in (2, 3, 4, 5, 6)] + [(2, i) for i in (1, 3, 4, 5, 6)]
+
+
 def test_queries_visit_all_slices_of_a_frequent_bucket():
     rng = np.random.default_rng(4)
     hasher = nearest.Hasher(8, 1)
