@@ -11,7 +11,6 @@ Documents longer than a sequence are cut into whole sequences and a rest.
 
 from __future__ import annotations
 
-import ctypes
 import gc
 import heapq
 from collections.abc import Iterator
@@ -23,10 +22,10 @@ from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.llm.memory import return_memory
 from jobtide.llm.tables import fresh, numbered, quoted
 from jobtide.llm.words import Buffer
 from jobtide.session import materialize
@@ -34,7 +33,7 @@ from jobtide.session import materialize
 SEQUENCE = 4096
 END_ID = 2
 #: Characters of text tokenised at a time; a longer text is treated whole.
-BLOCK_CHARS = 1 << 18
+BLOCK_CHARS = 1 << 19
 #: Words whose ids a worker remembers.
 _REMEMBERED = 300_000
 
@@ -120,18 +119,6 @@ def _only_letters(word: str) -> bool:
     return word.isalpha() and (word.isascii() or normalize("NFC", word).lower().isalpha())
 
 
-def _return_memory() -> None:
-    """Give freed memory back to the system.
-
-    A Python worker lives on from task to task, and what its allocators keep
-    for later, hundreds of megabytes, counts against its executor.
-    """
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
-    if trim is not None:
-        trim(0)
-
-
 @lru_cache(maxsize=1)
 def _tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
@@ -149,7 +136,7 @@ def tokenise(df: DataFrame, definition: str, key: str = "doc_id", text: str = "t
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(shared.value)
         for rows in batches:
-            _return_memory()
+            return_memory()
             block = rows["text"].str.len().cumsum() // BLOCK_CHARS
             for _, some in rows.groupby(block, sort=False):
                 out = [
@@ -159,7 +146,7 @@ def tokenise(df: DataFrame, definition: str, key: str = "doc_id", text: str = "t
                 ]
                 yield pd.DataFrame(out, columns=["doc_id", "start", "length", "ids", "doc_tokens"])
                 del out
-        _return_memory()
+        return_memory()
 
     rows = df.select(F.col(key).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     return rows.mapInPandas(run, "doc_id long, start long, length long, ids binary, doc_tokens long")

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.llm import words as W
+from jobtide.llm.memory import return_memory
 from jobtide.llm.samples import stratified
 from jobtide.llm.tables import fresh
 
@@ -246,7 +247,9 @@ def score_texts(df: DataFrame, model: Toxicity | None, score_column: str = "toxi
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = shared.value
         for texts in batches:
-            yield pd.Series(score(own, [*texts]))
+            found = pd.Series(score(own, [*texts]))
+            return_memory()
+            yield found
 
     (text,) = fresh(df, "text_to_score")
     return df.withColumn(text, F.col("text")).withColumn(score_column, scores(F.col(text))).drop(text)
