@@ -83,6 +83,7 @@ def local_session(app: str = "jobtide", cores: str = "*", shuffle_partitions: in
         # execution keep small shuffles spread over the task slots.
         .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.constraintPropagation.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
