@@ -623,6 +623,11 @@ def company_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return upkeep.name_variants(warehouse_tables(spark, root)["dim_company"])
 
 
+def role_openings(spark: SparkSession, root: str) -> DataFrame:
+    """How long each advertised role stays open, and when it is opened again."""
+    return upkeep.role_openings(raw_postings(spark, root))
+
+
 def salary_by_location_level(spark: SparkSession, root: str) -> DataFrame:
     """Median salary per location and experience level."""
     return upkeep.salary_by_place(warehouse_tables(spark, root)["fact_job_posting"])
