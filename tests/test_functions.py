@@ -119,3 +119,17 @@ def test_search_text_skips_empty_parts(spark):
     df = spark.createDataFrame([("Senior DE", "", "Zürich"), (None, None, None)], "a string, b string, c string")
     got = [r[0] for r in df.select(search_text(F.col("a"), F.col("b"), F.col("c"))).collect()]
     assert got == ["senior de zürich", ""]
+
+
+def test_a_date_is_parsed_once_however_often_its_parts_are_used(spark):
+    df = spark.createDataFrame([("2026-01-02T03:04:05Z", "str", 0.0)], "t string, k string, d double")
+    for parsed in (iso_timestamp(F.col("t")), normalise_posted_at(F.col("k"), F.col("t"), F.col("d"))):
+        plan = df.select(parsed.alias("parsed"))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("split(") == 1
+
+
+def test_offsets_of_every_length(spark):
+    texts = ["2026-01-02T03:04:05+01", "2026-01-02T03:04:05-0130", "2026-01-02T03:04:05+01:30:15", "2026-01-02T03:04:05+24:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(F.date_format(iso_timestamp(F.col("t")), "HH:mm:ss")).collect()]
+    assert got == ["02:04:05", "04:34:05", "01:33:50", None]
