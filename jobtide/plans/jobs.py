@@ -38,6 +38,18 @@ def _write_partitioned(df: DataFrame, path: str, partitions: list[str], mode: st
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def _stored_rows(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` into a zone with one folder per source object, and return them.
+
+    They come from a flat copy.  Finding them again in the zone would list
+    every folder, which takes a task and an answer to the driver for each.
+    """
+    rows = materialize(rows, "rows")
+    _write_partitioned(rows, path, PROCESSED_PARTITIONS)
+    # A folder name can't tell empty text from NULL; readers of the zone get NULL.
+    return rows.withColumns({name: F.nullif(F.col(name), F.lit("")) for name in PROCESSED_PARTITIONS})
+
+
 def _read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     """A written zone with its partition columns as text: month `08` stays `08`."""
     found = spark.read.parquet(path).schema
@@ -65,9 +77,7 @@ def processed_sink(spark: SparkSession, root: str, out: str | None = None) -> Da
     out = out or os.path.join(run_folder(spark, "processed_sink"), "processed")
     recs = Q.processed_records(spark, root)
     rows = enrich.typed_canonical(recs, ["object_key", "position", "year", "month", "day"])
-    rows = rows.withColumnRenamed("object_key", "batch_key")
-    _write_partitioned(rows, out, PROCESSED_PARTITIONS)
-    return _read_partitioned(spark, out).select(*config.CANONICAL_COLUMNS, "batch_key", "position", "year", "month", "day")
+    return _stored_rows(rows.withColumnRenamed("object_key", "batch_key"), out)
 
 
 def features_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -86,3 +86,12 @@ def test_transform_job_writes_output_and_index(spark, small):
     assert totals["written"] == rows.count()
     assert totals["records_read"] == totals["written"] + totals["duplicates"]
     assert rows.filter(F.col("batch_key").isNull()).count() == 0
+
+
+def test_sinks_return_what_the_zone_holds_without_listing_it(spark, small):
+    for sink in (jobs.processed_sink,):
+        out = os.path.join(workspace(spark), "tests", uuid.uuid4().hex)
+        rows = sink(spark, small, out=out)
+        assert not [f for f in rows.inputFiles() if out in f]
+        stored = jobs._read_partitioned(spark, out).select(*rows.columns)
+        assert rows.count() == stored.count() and rows.exceptAll(stored).isEmpty()
