@@ -86,10 +86,8 @@ def features_sink(spark: SparkSession, root: str, out: str | None = None) -> Dat
     out = out or os.path.join(run_folder(spark, "features_sink"), "features")
     recs = Q.feature_records(spark, root)
     rows = enrich.typed_features(recs, ["object_key", "position", "year", "month", "day"])
-    rows = rows.withColumnRenamed("object_key", "batch_key")
-    _write_partitioned(rows, out, PROCESSED_PARTITIONS)
     cols = [*config.CANONICAL_COLUMNS, *config.FEATURE_COLUMNS, "batch_key", "position", "year", "month", "day"]
-    return _read_partitioned(spark, out).select(*cols)
+    return _stored_rows(rows.withColumnRenamed("object_key", "batch_key"), out).select(*cols)
 
 
 def read_feature_partitions(spark: SparkSession, path: str, from_date: dt.date, to_date: dt.date) -> DataFrame:
@@ -202,9 +200,8 @@ def feature_job(spark: SparkSession, root: str, run_ts: dt.datetime | None = Non
     ts = F.lit(run_ts).cast("timestamp")
     tagged = enrich.enrich_postings(typed, ts).withColumnRenamed("object_key", "batch_key")
     tagged = tagged.select("*", *_date_parts(ts))
-    _write_partitioned(tagged, out, PROCESSED_PARTITIONS)
     cols = [*config.CANONICAL_COLUMNS, *config.FEATURE_COLUMNS, "batch_key", "position"]
-    return spark.read.parquet(out).select(*cols)
+    return _stored_rows(tagged, out).select(*cols)
 
 
 def load_job(

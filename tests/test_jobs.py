@@ -89,7 +89,7 @@ def test_transform_job_writes_output_and_index(spark, small):
 
 
 def test_sinks_return_what_the_zone_holds_without_listing_it(spark, small):
-    for sink in (jobs.processed_sink,):
+    for sink in (jobs.processed_sink, jobs.features_sink):
         out = os.path.join(workspace(spark), "tests", uuid.uuid4().hex)
         rows = sink(spark, small, out=out)
         assert not [f for f in rows.inputFiles() if out in f]
