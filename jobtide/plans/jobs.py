@@ -161,8 +161,7 @@ def transform_job(spark: SparkSession, root: str, out: str | None = None, with_i
         *_date_parts(F.col("clock")),
     )
     _write_partitioned(rows.drop("clock"), os.path.join(out, "processed"), PROCESSED_PARTITIONS)
-    written = spark.read.parquet(os.path.join(out, "processed"))
-    counts = dedup.stage_counts(Q.raw_objects(spark, root), written.select(F.col("batch_key").alias("object_key")))
+    counts = dedup.stage_counts(Q.raw_objects(spark, root), admitted.select("object_key"))
     counts.write.mode("overwrite").parquet(os.path.join(out, "stage_counts"))
     counts = spark.read.parquet(os.path.join(out, "stage_counts"))
     counts.agg(
@@ -178,7 +177,7 @@ def transform_job(spark: SparkSession, root: str, out: str | None = None, with_i
     )
     new_index = dedup.refresh_index(old_index, rows.select("fingerprint", "clock"), F.lit(as_of).cast("timestamp"))
     new_index.write.mode("overwrite").parquet(os.path.join(out, "dedup_index"))
-    return written.select(*config.CANONICAL_COLUMNS, "fingerprint", "batch_key", "position")
+    return rows.select(*config.CANONICAL_COLUMNS, "fingerprint", "batch_key", "position")
 
 
 def raw_backfill(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
