@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from jobtide import config
 from jobtide.functions import tagging
 from jobtide.functions.dates import iso_timestamp, normalise_posted_at
 from jobtide.functions.salary import salary_range
@@ -133,3 +134,16 @@ def test_offsets_of_every_length(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(F.date_format(iso_timestamp(F.col("t")), "HH:mm:ss")).collect()]
     assert got == ["02:04:05", "04:34:05", "01:33:50", None]
+
+
+def test_labels_are_looked_for_by_their_first_words(spark):
+    """A cheap test of single words goes before the regex, only where it can't change what matches."""
+    assert tagging.first_words([r"\bdata\s+factory\b", r"\bk8s\b", r"\bcontaineri[sz]"]) == ["containeri", "data", "k8s"]
+    # The word may be missing, cut short or only one of several.
+    for pattern in (r"\bc?lang\b", r"colou?r", r"\bgo|rust\b", r"\b[ck]afka\b", r"\b(?:x)y", r"\ba*b"):
+        assert tagging.first_words([r"\bjava\b", pattern]) == []
+    assert all(tagging.first_words(patterns) for patterns in config.SKILL_PATTERNS.values())
+    taxonomy = {"go": [r"\bgo|rust\b"], "sight": [r"\bcolou?r\b"], "web": [r"\bweb\b", r"\bs3\b"]}
+    texts = {"rust": ["go"], "my color": ["sight"], "webs s33 éweb": [], "a-web": ["web"], "s3": ["web"], "": [], None: []}
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", tagging.skill_tags(F.col("t"), taxonomy))
+    assert {t: tags for t, tags in df.collect()} == texts
