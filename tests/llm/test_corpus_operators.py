@@ -182,6 +182,11 @@ def test_packing_keeps_every_token_once(docs, empty):
     odd = ["ALİ. ALİ", "क़! क़", "Éa, é", "ǅ; ﬁ."]
     for text, ids in zip(odd, packing.WordTokenizer(definition).encode(odd, 2)):
         assert [*ids] == tokenizer.encode(text, add_special_tokens=False).ids + [2]
+    # Capitals and punctuation behind a word don't make it another word to work out.
+    forms = ["Été été, ÉTÉ été### Straße straße; don't 3× <|endoftext|> x<|endoftext|>."]
+    words = packing.WordTokenizer(definition)
+    assert [*words.encode(forms, 2)[0]] == tokenizer.encode(forms[0], add_special_tokens=False).ids + [2]
+    assert len(words._known) == len({"été", "straße", ",", "###", ";", "don't", "3×", "<|endoftext|>", "x<|endoftext|>."})
 
 
 def test_packs_are_full_and_mixed(spark):
