@@ -25,15 +25,18 @@ from jobtide.plans import queries as Q
 from jobtide.session import materialize, run_folder, use_utc, workspace
 from jobtide.sources import lake, versions
 
-PROCESSED_PARTITIONS = ["year", "month", "day", "batch_key"]
+RUN_DATE = ["year", "month", "day"]
+PROCESSED_PARTITIONS = [*RUN_DATE, "batch_key"]
 
 
-def _write_partitioned(df: DataFrame, path: str, partitions: list[str], mode: str = "overwrite") -> None:
+def _write_partitioned(df: DataFrame, path: str, partitions: list[str], mode: str = "overwrite", by_size: bool = False) -> None:
+    """Replace the partitions that `df` has rows for; with `by_size`, one that holds very many rows gets several files."""
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.repartition(*partitions).write.mode(mode).partitionBy(*partitions).parquet(path)
+        rows = df.hint("rebalance", *partitions) if by_size else df.repartition(*partitions)
+        rows.write.mode(mode).partitionBy(*partitions).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
@@ -160,7 +163,8 @@ def transform_job(spark: SparkSession, root: str, out: str | None = None, with_i
         "clock",
         *_date_parts(F.col("clock")),
     )
-    _write_partitioned(rows.drop("clock"), os.path.join(out, "processed"), PROCESSED_PARTITIONS)
+    # Every run takes all objects, so none is ever replaced alone: a folder for each would only cost time.
+    _write_partitioned(rows.drop("clock"), os.path.join(out, "processed"), RUN_DATE, by_size=True)
     counts = dedup.stage_counts(Q.raw_objects(spark, root), admitted.select("object_key"))
     counts.write.mode("overwrite").parquet(os.path.join(out, "stage_counts"))
     counts = spark.read.parquet(os.path.join(out, "stage_counts"))

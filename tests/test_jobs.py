@@ -82,6 +82,10 @@ def test_transform_job_writes_output_and_index(spark, small):
     assert index.count() == index.select("fingerprint").distinct().count()
     written = rows.select("fingerprint").distinct()
     assert written.join(index, "fingerprint", "left_anti").count() == 0
+    zone = jobs._read_partitioned(spark, os.path.join(out, "processed"))
+    assert zone.select(rows.columns).exceptAll(rows).isEmpty() and zone.count() == rows.count()
+    folders = {os.path.dirname(f) for f in zone.inputFiles()}
+    assert len(folders) == zone.select("year", "month", "day").distinct().count()
     totals = spark.read.parquet(os.path.join(out, "stage_totals")).first()
     assert totals["written"] == rows.count()
     assert totals["records_read"] == totals["written"] + totals["duplicates"]
