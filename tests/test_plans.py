@@ -35,3 +35,8 @@ def test_skill_links_shuffle_once(spark, small):
     plan = _plan(Q.top_skills(spark, small))
     bridge_exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning(job_id" in line]
     assert len(bridge_exchanges) <= 2
+
+
+@pytest.mark.parametrize("query", [Q.raw_postings, Q.feature_records], ids=lambda f: f.__name__)
+def test_bodies_are_parsed_once(spark, small, query):
+    assert _plan(query(spark, small)).count("from_json(") == 1
