@@ -147,3 +147,22 @@ def test_labels_are_looked_for_by_their_first_words(spark):
     texts = {"rust": ["go"], "my color": ["sight"], "webs s33 éweb": [], "a-web": ["web"], "s3": ["web"], "": [], None: []}
     df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", tagging.skill_tags(F.col("t"), taxonomy))
     assert {t: tags for t, tags in df.collect()} == texts
+
+
+def test_usual_dates_are_read_like_all_others(spark):
+    """Dates in the usual form take a short way, which must give what the long one gives for the same time."""
+    # A comma before the fraction and a missing colon in the offset keep a text off the short way.
+    pairs = {
+        "2026-05-04T06:02:31+05:30": "2026-05-04T06:02:31+0530",
+        "2026-05-04T06:02:31Z": "2026-05-04T06:02:31+0000",
+        "2026-05-04T06:02:31.25-17:59": "2026-05-04T06:02:31,25-17:59",
+        "2026-05-04T06:02:31": "2026-05-04 06:02:31",
+        "2026-02-30T06:02:31Z": "2026-02-30 06:02:31+00:00",
+        "2026-05-04T24:00:00Z": "2026-05-04 24:00:00+00:00",
+        "2026-05-04T06:02:60Z": "2026-05-04 06:02:60+00:00",
+    }
+    df = spark.createDataFrame(list(pairs.items()), "a string, b string")
+    texts = [normalise_posted_at(F.lit("str"), F.col(c), F.lit(None).cast("double")) for c in "ab"]
+    rows = df.select("a", *[iso_timestamp(F.col(c)) for c in "ab"], *texts).collect()
+    assert all(a == b for _, a, b, *_ in rows) and sum(r[1] is None for r in rows) == 3
+    assert all(a == b for _, readable, _, a, b in rows if readable)
