@@ -1,8 +1,10 @@
 """Plan checks: date filters reach the scan, and the batch path runs no Python code per row."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from jobtide.plans import queries as Q
+from jobtide.session import materialize, use_utc
 
 
 def _plan(df) -> str:
@@ -40,3 +42,10 @@ def test_skill_links_shuffle_once(spark, small):
 @pytest.mark.parametrize("query", [Q.raw_postings, Q.feature_records], ids=lambda f: f.__name__)
 def test_bodies_are_parsed_once(spark, small, query):
     assert _plan(query(spark, small)).count("from_json(") == 1
+
+
+def test_stored_json_values_stay_whole(spark):
+    use_utc(spark)
+    rows = spark.range(3).selectExpr("parse_json(concat('{\"a\": ', id, '}')) AS record")
+    files = materialize(rows, "records").inputFiles()
+    assert all("typed_value" not in str(pq.read_schema(f.removeprefix("file://"))) for f in files)
