@@ -166,3 +166,9 @@ def test_usual_dates_are_read_like_all_others(spark):
     rows = df.select("a", *[iso_timestamp(F.col(c)) for c in "ab"], *texts).collect()
     assert all(a == b for _, a, b, *_ in rows) and sum(r[1] is None for r in rows) == 3
     assert all(a == b for _, readable, _, a, b in rows if readable)
+
+
+def test_only_white_space_at_the_ends_is_stripped(spark):
+    texts = {"a": "a", "a b": "a b", "é": "é", " é\u00a0": "é", "a\n": "a", "\u2003a": "a", "~": "~", " ": None, "": None, None: None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {t: c for t, c in df.select("t", clean_text(F.col("t"))).collect()} == texts
