@@ -49,3 +49,11 @@ def test_stored_json_values_stay_whole(spark):
     rows = spark.range(3).selectExpr("parse_json(concat('{\"a\": ', id, '}')) AS record")
     files = materialize(rows, "records").inputFiles()
     assert all("typed_value" not in str(pq.read_schema(f.removeprefix("file://"))) for f in files)
+
+
+def test_stored_whole_numbers_stay_whole(spark):
+    """Error messages show numbers as the body has them: 454 must not come back as 454.0."""
+    use_utc(spark)
+    rows = spark.range(20).selectExpr("parse_json(if(id = 7, '{\"a\": 454}', '{\"a\": 1000.5}')) AS record").coalesce(1)
+    kinds = materialize(rows, "records").selectExpr("schema_of_variant(variant_get(record, '$.a')) AS kind").distinct()
+    assert "BIGINT" in {r.kind for r in kinds.collect()}
