@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 from datetime import datetime
 from itertools import product
 
@@ -308,6 +309,25 @@ def test_a_text_scores_the_same_alone_and_before_a_toxic_one():
     assert np.allclose(toxicity.score(model, ["sun tree road", "vile cup", "", "vile cup"]), [alone[0], alone[2], alone[1], alone[2]])
 
 
+def test_scoring_many_texts_takes_little_memory():
+    # Made-up texts; "vile" stands for a toxic word.
+    toxic = np.arange(40) % 2
+    model = toxicity.fit(["vile cup" if bad else "sun tree" for bad in toxic], toxic, [None] * 40, 0.5)
+    texts = ["sun tree road cup " * 100] * 2000
+    tracemalloc.start()
+    toxicity.score(model, texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 40e6
+
+
+def test_texts_reach_workers_a_few_megabytes_at_a_time(spark):
+    toxicity.score_texts(spark.createDataFrame([(1, "a")], "doc_id long, text string"), toxicity.fit(["a", "b"], np.array([0, 1]), [None] * 2, 0.5))
+    long = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    sizes = long.mapInPandas(lambda batches: (b["text"].str.len().to_frame("n").agg(["sum"]) for b in batches), "n long")
+    assert sizes.agg(F.sum("n"), F.max("n") < 8_000_000).first()[:] == (30_000_000, True)
+
+
 def test_forward_backward_matches_all_labellings():
     rng = np.random.default_rng(2)
     emissions, transitions = rng.normal(0, 2, (10, 3)), rng.normal(0, 2, (3, 3))
