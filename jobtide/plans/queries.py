@@ -316,9 +316,28 @@ def _load(spark: SparkSession, root: str, as_of=None, load_date=None) -> dict[st
     return {"dim_company": dim_company, "dim_skill": dim_skill, "fact": fact, "bridge": bridge, "loaded": loaded}
 
 
+def _loaded_values(spark: SparkSession, root: str, column: str) -> DataFrame:
+    """One column of the gated feature records, shaped as in fact rows.
+
+    The zone is parsed, checked and shaped in one pass, and only this column
+    and the checks' results are stored before the gate, not the records.
+    """
+    use_utc(spark)
+    as_of = latest_landing(spark, root, "feature_envelopes")
+    checks = ["object_key", "position", "problems", "valid", "warned"]
+    checked = _validated(spark, root, as_of).select(*checks, "record")
+    shaped = warehouse.fact_projection(checked, _date(as_of.date()))
+    shaped = materialize(shaped.select(*checks, "job_id", column), "shaped")
+    totals = shaped.groupBy("object_key").agg(F.count(F.lit(1)).cast("int").alias("total"))
+    gated = quality.gated_records(shaped, quality.gate(quality.report_of(totals, shaped)))
+    return materialize(gated.select(column).distinct(), "values")
+
+
 def dim_company_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The company dimension after loading the gated feature batches."""
-    return _load(spark, root)["dim_company"].select("company_id", "company_name")
+    stored = lake.read_table(spark, root, "dim_company")
+    loaded = _loaded_values(spark, root, "company_name")
+    return warehouse.upsert_dim_company(stored, loaded, F.current_timestamp()).select("company_id", "company_name")
 
 
 def dim_skill_upsert(spark: SparkSession, root: str) -> DataFrame:
