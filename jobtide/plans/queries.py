@@ -342,7 +342,9 @@ def dim_company_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_skill_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The skill dimension after loading the gated feature batches."""
-    return _load(spark, root)["dim_skill"].select("skill_id", "skill_name", "category")
+    stored = lake.read_table(spark, root, "dim_skill")
+    loaded = _loaded_values(spark, root, "skills")
+    return warehouse.upsert_dim_skill(stored, loaded, F.current_timestamp()).select("skill_id", "skill_name", "category")
 
 
 def fact_upsert(spark: SparkSession, root: str) -> DataFrame:
